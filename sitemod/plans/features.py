@@ -28,8 +28,39 @@ from sitemod.schema import (
     SITE_KEYS,
     SITE_VALUES,
 )
+from sitemod.plans.sql import KEYS, flag_columns, site_stats_select, zscore_sql
+from sitemod.schema import SEQUENCE_FLAGS, STAT_COLUMNS
 from sitemod.sources import signals, tables
 
+# Reference SQL over the site_reads view, with the window form of scaling.
+_SITE_TABLE = (
+    f"SELECT *, {', '.join(flag_columns())} "
+    f"FROM ({site_stats_select(['mean', 'median', 'min', 'max', 'std', 'last'], count=True)})"
+)
+STANDARDIZE_DATASET_SQL = (
+    f"SELECT {KEYS}, {', '.join(f'{zscore_sql(c)} AS {c}' for c in SITE_VALUES)} FROM ({_SITE_TABLE})"
+)
+
+
+def _per_sample_sql(scale_count: bool) -> str:
+    count = f"{zscore_sql(READ_COUNT)} AS read_count" if scale_count else "read_count"
+    stats = ", ".join(f"{zscore_sql(c)} AS {c}" for c in SHORTLIST_STATS)
+    return f"SELECT {KEYS}, {stats}, {count}, {', '.join(SEQUENCE_FLAGS)} FROM ({_SITE_TABLE})"
+
+
+STANDARDIZE_PER_SAMPLE_SQL = _per_sample_sql(False)
+STANDARDIZE_PER_SAMPLE_WITH_COUNT_SQL = _per_sample_sql(True)
+SCALING_STATISTICS_SQL = " UNION ALL ".join(
+    f"SELECT sample, '{c}' AS feature, CAST(count({c}) AS BIGINT) AS n_sites, avg(CAST({c} AS DOUBLE)) AS mean, "
+    f"stddev_pop(CAST({c} AS DOUBLE)) AS std FROM ({_SITE_TABLE}) GROUP BY sample"
+    for c in STAT_COLUMNS + [READ_COUNT]
+)
+FEATURE_MATRIX_SQL = (
+    f"SELECT {KEYS}, [CAST(transcript_position AS DOUBLE), "
+    + ", ".join(f"coalesce(CAST({c} AS DOUBLE), 0.0)" for c in SHORTLIST_STATS + [READ_COUNT] + SEQUENCE_FLAGS)
+    + f"] AS features FROM ({STANDARDIZE_PER_SAMPLE_SQL})"
+)
+
 
 def keep(df: DataFrame) -> DataFrame:
     """Persist a site-level table that two branches of a plan read."""

@@ -8,8 +8,31 @@ from sitemod.operators import features as feat
 from sitemod.operators import labels as lab
 from sitemod.operators.statistics import site_keys
 from sitemod.schema import LABEL_JOIN_KEYS, ROLE_TRAIN, SITE_KEYS
+from sitemod.plans.sql import KEYS
 from sitemod.sources import signals, tables
 
+# Reference SQL over the label_info and site_reads views.
+PROJECT_LABEL_COLUMNS_SQL = (
+    "SELECT NULLIF(gene_id, '') AS gene_id, transcript_id, CAST(transcript_position AS BIGINT) AS transcript_position, "
+    "CAST(label AS INTEGER) AS label FROM label_info"
+)
+_DISTINCT_LABELS = f"SELECT DISTINCT * FROM ({PROJECT_LABEL_COLUMNS_SQL})"
+LABEL_READS_SQL = (
+    "SELECT l.gene_id, r.sample, r.transcript_id, r.transcript_position, r.kmer, r.read_idx, "
+    "r.dwell_m1, r.sd_m1, r.mean_m1, r.dwell_c, r.sd_c, r.mean_c, r.dwell_p1, r.sd_p1, r.mean_p1, l.label "
+    f"FROM site_reads r LEFT JOIN ({_DISTINCT_LABELS}) l "
+    "ON r.transcript_id = l.transcript_id AND r.transcript_position = l.transcript_position"
+)
+DROP_UNLABELLED_READS_SQL = f"SELECT * FROM ({LABEL_READS_SQL}) WHERE gene_id IS NOT NULL"
+LABEL_SITE_COVERAGE_SQL = (
+    "SELECT s.sample, CAST(count(*) AS BIGINT) AS n_sites, CAST(count(l.label) AS BIGINT) AS n_labelled, "
+    "CAST(count(*) FILTER (WHERE l.label = 1) AS BIGINT) AS n_positive, "
+    "CAST(count(*) - count(l.label) AS BIGINT) AS n_unlabelled "
+    f"FROM (SELECT DISTINCT {KEYS} FROM site_reads) s LEFT JOIN "
+    f"({_DISTINCT_LABELS} WHERE gene_id IS NOT NULL) l "
+    "ON s.transcript_id = l.transcript_id AND s.transcript_position = l.transcript_position GROUP BY s.sample"
+)
+
 
 def project_label_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four label columns by name, gene_id first; empty gene ids become null."""

@@ -18,8 +18,38 @@ from sitemod.schema import (
     SEQUENCE_FLAGS,
     SITE_KEYS,
 )
+from sitemod.plans.sql import KEYS, flag_columns, site_stats_select
+from sitemod.schema import MODEL_INPUTS, SHORTLIST_STATS
 from sitemod.sources import tables
 
+# Reference SQL: what each site job returns, over the site_reads view.
+SITE_MEAN_SQL = site_stats_select(["mean"], count=False)
+SITE_MEDIAN_SQL = site_stats_select(["median"], count=False)
+SITE_MIN_SQL = site_stats_select(["min"], count=False)
+SITE_MAX_SQL = site_stats_select(["max"], count=False)
+SITE_STD_SQL = site_stats_select(["std"], count=False)
+SITE_LAST_SQL = site_stats_select(["last"], count=False)
+SITE_READ_COUNT_SQL = f"SELECT {KEYS}, CAST(count(*) AS BIGINT) AS read_count FROM site_reads GROUP BY {KEYS}"
+MERGE_SITE_STATISTICS_SQL = site_stats_select(["mean", "median", "min", "max", "std", "last"], count=True)
+DISTINCT_SITES_SQL = f"SELECT DISTINCT {KEYS} FROM site_reads"
+SPLIT_KMER_SQL = (
+    f"SELECT {KEYS}, substr(kmer, 1, 1) AS first_base, "
+    "CASE WHEN length(kmer) >= 2 THEN substr(kmer, 2, length(kmer) - 2) ELSE '' END AS middle, "
+    "CASE WHEN length(kmer) >= 2 THEN substr(kmer, length(kmer), 1) ELSE '' END AS last_base "
+    f"FROM ({DISTINCT_SITES_SQL})"
+)
+MOTIF_FLAGS_SQL = f"SELECT {KEYS}, {', '.join(flag_columns()[:18])} FROM ({DISTINCT_SITES_SQL})"
+FLANK_ONE_HOT_SQL = f"SELECT {KEYS}, {', '.join(flag_columns()[18:])} FROM ({DISTINCT_SITES_SQL})"
+SEQUENCE_FEATURES_SQL = f"SELECT {KEYS}, {', '.join(flag_columns())} FROM ({DISTINCT_SITES_SQL})"
+SHORTLIST_FEATURES_SQL = (
+    f"SELECT sample, transcript_id, kmer, transcript_position, {', '.join(SHORTLIST_STATS)}, read_count, "
+    f"{', '.join(flag_columns())} FROM ({MERGE_SITE_STATISTICS_SQL})"
+)
+ORDER_SITES_SQL = (
+    f"SELECT {KEYS}, read_count, CAST(row_number() OVER (ORDER BY {KEYS}) AS BIGINT) AS site_rank "
+    f"FROM ({SITE_READ_COUNT_SQL}) ORDER BY site_rank"
+)
+
 
 def _one_stat(spark: SparkSession, tables_dir: str, stat: str) -> DataFrame:
     reads = tables.site_reads(spark, tables_dir)
