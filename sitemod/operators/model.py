@@ -25,9 +25,9 @@ from sitemod.schema import MODEL_INPUTS
 
 GBT_SETTINGS = {
     "lossType": "logistic",
-    "maxIter": 60,
+    "maxIter": 30,
     "stepSize": 0.1,
-    "maxDepth": 6,
+    "maxDepth": 5,
     "minInstancesPerNode": 58,
     "subsamplingRate": 0.38868086017497033,
     "featureSubsetStrategy": "0.9013039159121444",

@@ -99,7 +99,7 @@ def gene_folds(sites: DataFrame, k: int, seed: int = 42) -> DataFrame:
     return sites.withColumn("fold", F.pmod(F.xxhash64(F.col("gene_id"), F.lit(seed)), F.lit(k)).cast("int"))
 
 
-def heldout_gene_evaluation(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+def heldout_gene_evaluation(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Group k-fold evaluation with whole genes held out: ROC AUC of each fold.
 
     For each fold the scaling is fitted on the training part only and applied
