@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemod.schema import MEASURES, SITE_KEYS
+from sitemod.plans.sql import is_nan
 from sitemod.sources import tables
 
 # Reference SQL over the site_reads view.
 MEASURE_MISSING_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT sample, '{m}' AS measure, CAST(count(*) AS BIGINT) AS n_reads, "
     f"CAST(count(*) FILTER (WHERE {m} IS NULL) AS BIGINT) AS n_null, "
-    f"CAST(count(*) FILTER (WHERE isnan({m})) AS BIGINT) AS n_nan FROM site_reads GROUP BY sample"
+    f"CAST(count(*) FILTER (WHERE {is_nan(m)}) AS BIGINT) AS n_nan FROM site_reads GROUP BY sample"
     for m in MEASURES
 )
 

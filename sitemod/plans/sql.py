@@ -22,9 +22,15 @@ _STAT_SQL = {
 }
 
 
+def is_nan(m: str) -> str:
+    """True for NaN.  Written as a text test because DuckDB folds ``isnan`` away using
+    Parquet column statistics, which leave NaN out."""
+    return f"lower(CAST({m} AS VARCHAR)) = 'nan'"
+
+
 def clean(m: str) -> str:
     """A measure with NaN as NULL."""
-    return f"CASE WHEN isnan({m}) THEN NULL ELSE {m} END"
+    return f"CASE WHEN {is_nan(m)} THEN NULL ELSE {m} END"
 
 
 def site_stats_select(stats: list[str], count: bool) -> str:
