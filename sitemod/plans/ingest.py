@@ -84,8 +84,12 @@ def report_rejects(rejects: DataFrame, path: str) -> None:
 
 
 def parse_samples(spark: SparkSession, tables_dir: str, **conditions: str) -> signals.ParsedSignals:
-    """Reads and rejects of the signal lines of samples chosen by sample-sheet columns."""
-    return signals.parse_signal_lines(tables.lines_of_samples(spark, tables_dir, **conditions))
+    """Reads and rejects of the signal lines of samples chosen by sample-sheet columns.
+
+    The parse is kept, so reporting the rejects and using the reads parse
+    each line once.
+    """
+    return signals.parse_signal_lines(tables.lines_of_samples(spark, tables_dir, **conditions), keep=True)
 
 
 def ingest_reads(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from sitemod.schema import SITE_KEYS
 from sitemod.session import stable_dir
 
 _FITTED: dict[tuple[str, str], PipelineModel] = {}
+_TRAINING: dict[tuple[str, str], DataFrame] = {}
 
 
 def model_dir(spark: SparkSession, tables_dir: str, kind: str = "site-model") -> str:
@@ -28,16 +29,24 @@ def model_dir(spark: SparkSession, tables_dir: str, kind: str = "site-model") ->
     return stable_dir(spark, f"models/{kind}-{digest}")
 
 
+def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training rows of ``tables_dir``, built once per session and kept for fitting and scoring."""
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _TRAINING:
+        _TRAINING[key] = fplans.keep(fplans.training_features(spark, tables_dir))
+    return _TRAINING[key]
+
+
 def fitted_classifier(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The classifier fitted on the training rows of ``tables_dir`` (once per session)."""
     key = (spark.sparkContext.applicationId, tables_dir)
     if key not in _FITTED:
-        _FITTED[key] = mdl.train_classifier(fplans.training_features(spark, tables_dir))
+        _FITTED[key] = mdl.train_classifier(training_rows(spark, tables_dir))
     return _FITTED[key]
 
 
 def _training_scores(model: PipelineModel, spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = fplans.training_features(spark, tables_dir)
+    rows = training_rows(spark, tables_dir)
     return mdl.score(model, rows, keep=SITE_KEYS + ["label"]).select(*SITE_KEYS, "score", "label")
 
 

@@ -23,7 +23,7 @@ def predict_datasets(spark: SparkSession, tables_dir: str, out_path: str | None
     by transcript, numeric position, kmer).  Returns the scores.
     """
     out_path = out_path or work_dir(spark, "dataset-scores")
-    parsed = signals.parse_signal_lines(tables.lines_of_samples(spark, tables_dir, format=FORMAT_GZIP))
+    parsed = signals.parse_signal_lines(tables.lines_of_samples(spark, tables_dir, format=FORMAT_GZIP), keep=True)
     ingest.report_rejects(parsed.rejects, f"{out_path}/_rejects")
     model = stored_site_model(spark, tables_dir)
     scores = fplans.keep(mdl.score(model, fplans.dataset_model_features(parsed.reads), keep=SITE_KEYS))

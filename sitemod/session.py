@@ -52,5 +52,8 @@ def build_session(app_name: str = "sitemod", master: str | None = None) -> Spark
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        # Exact medians use an object hash aggregate; keep it hash-based for
+        # many sites per task instead of falling back to sorting after 128.
+        .config("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "65536")
     )
     return b.getOrCreate()

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -220,9 +221,15 @@ class ParsedSignals(NamedTuple):
     rejects: DataFrame
 
 
-def parse_signal_lines(lines: DataFrame) -> ParsedSignals:
-    """Lines (sample, file_path, line_no, line) -> typed reads and rejected lines."""
+def parse_signal_lines(lines: DataFrame, keep: bool = False) -> ParsedSignals:
+    """Lines (sample, file_path, line_no, line) -> typed reads and rejected lines.
+
+    With ``keep`` the classified lines are persisted, so a job that writes both
+    the reads and the rejects parses every line once.
+    """
     classified = classify_lines(lines)
+    if keep:
+        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     reads = cast_position(name_measures(flatten_reads(classified)))
     return ParsedSignals(reads, rejected_lines(classified))
 

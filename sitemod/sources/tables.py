@@ -23,10 +23,24 @@ def sample_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "sample_sheet"))
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer partitions than task slots.
+
+    Parsing signal lines is CPU-heavy; a table stored as a few large row groups
+    would otherwise be parsed by a few tasks.  A wide table of many files
+    already has enough partitions and is left alone, so no shuffle is added.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *keys)
+
+
 def signal_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, "signal_lines")).select(
+    lines = spark.read.parquet(table_path(tables_dir, "signal_lines")).select(
         "sample", "file_path", "line_no", "line"
     )
+    return spread(lines, ["file_path", "line_no"])
 
 
 def site_reads(spark: SparkSession, tables_dir: str, normalize: bool = True) -> DataFrame:

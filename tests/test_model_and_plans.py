@@ -77,11 +77,19 @@ def test_site_features_plan_has_no_python_and_no_join(spark, sf001):
 
 
 def test_signal_parse_plan_stays_in_the_jvm(spark, sf001):
-    plan = _plan(signals.parse_signal_lines(tables.signal_lines(spark, sf001)).reads)
+    lines = spark.read.parquet(tables.table_path(sf001, "signal_lines")).select("sample", "file_path", "line_no", "line")
+    plan = _plan(signals.parse_signal_lines(lines).reads)
     assert "Python" not in plan
     assert "Exchange" not in plan
 
 
+def test_small_scans_are_spread_and_wide_scans_are_not(spark, sf001):
+    slots = spark.sparkContext.defaultParallelism
+    assert tables.signal_lines(spark, sf001).rdd.getNumPartitions() >= slots
+    wide = spark.range(0, 1000, 1, slots * 2)
+    assert tables.spread(wide, ["id"]) is wide
+
+
 def test_scan_prunes_columns(spark, sf001):
     reads = tables.site_reads(spark, sf001)
     plan = _plan(site_statistics(reads, stats=["min"], measures=["dwell_c"]))
