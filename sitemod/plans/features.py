@@ -67,11 +67,19 @@ def keep(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+MODEL_SCALED = SHORTLIST_STATS + [READ_COUNT]
+
+
 def dataset_model_features(reads: DataFrame) -> DataFrame:
-    """Per-dataset scaling of all 55 values, then the shortlist (read_count as double)."""
-    wide = keep(feat.site_feature_columns(reads))
-    scaled = scaling.standardize(wide, SITE_VALUES, cast_double=[READ_COUNT])
-    return feat.shortlist(scaled)
+    """Per-dataset model inputs: the 12 statistics and read_count z-scored over the dataset.
+
+    The original flow z-scores all 55 site values and then keeps 13 of them;
+    a z-score depends on its own column only, so scaling just the kept
+    columns gives the same rows and lets Catalyst drop the unused statistics
+    (the nine exact medians among them) from the aggregation.
+    """
+    short = keep(feat.shortlist(feat.site_feature_columns(reads)))
+    return scaling.standardize(short, MODEL_SCALED, cast_double=[READ_COUNT])
 
 
 def sample_model_features(reads: DataFrame, scale_count: bool = False) -> DataFrame:
@@ -120,10 +128,10 @@ def site_model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def labelled_training_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unscaled wide features of the training sites, with gene_id and label."""
+    """Unscaled shortlist of the training sites, with gene_id and label."""
     reads = signals.parse_signal_lines(tables.lines_of_samples(spark, tables_dir, role=ROLE_TRAIN)).reads
-    wide = feat.site_feature_columns(reads)
-    return lab.label_sites(wide, tables.label_info(spark, tables_dir))
+    short = feat.shortlist(feat.site_feature_columns(reads))
+    return lab.label_sites(short, tables.label_info(spark, tables_dir))
 
 
 def scaled_training_rows(sites: DataFrame, fit_on: DataFrame | None = None) -> DataFrame:
@@ -131,10 +139,7 @@ def scaled_training_rows(sites: DataFrame, fit_on: DataFrame | None = None) -> D
 
     Keeps gene_id, label and weight next to the shortlist.
     """
-    if fit_on is None:
-        scaled = scaling.standardize(sites, SITE_VALUES, cast_double=[READ_COUNT])
-    else:
-        scaled = scaling.standardize(sites, SITE_VALUES, cast_double=[READ_COUNT], fit_on=fit_on)
+    scaled = scaling.standardize(sites, MODEL_SCALED, cast_double=[READ_COUNT], fit_on=fit_on)
     w = lab.positive_weight(sites if fit_on is None else fit_on)
     weighted = scaled.withColumn("weight", F.when(F.col("label") == 1, F.lit(w)).otherwise(F.lit(1.0)))
     return feat.shortlist(weighted, extra=["gene_id", "label", "weight"])

@@ -57,8 +57,7 @@ def study_reads(spark: SparkSession, tables_dir: str, staged_path: str) -> DataF
     """Reads of every study sample: raw folders staged to ``staged_path``, plus staged reads."""
     raw = ingest.folder_samples(tables.lines_of_samples(spark, tables_dir, role=ROLE_STUDY, format=FORMAT_JSON))
     staged_raw = ingest.stage_lines(spark, raw, staged_path, f"{staged_path}/_rejects")
-    parquet_samples = tables.samples_where(spark, tables_dir, role=ROLE_STUDY, format=FORMAT_PARQUET)
-    staged = tables.site_reads(spark, tables_dir).join(F.broadcast(parquet_samples), "sample", "left_semi")
+    staged = tables.reads_of_samples(spark, tables_dir, role=ROLE_STUDY, format=FORMAT_PARQUET)
     return staged_raw.unionByName(staged)
 
 
@@ -87,7 +86,8 @@ def compare_cell_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = tables.sample_sheet(spark, tables_dir).select("sample", "cell_line")
     joined = scores.join(F.broadcast(lines), "sample", "inner")
     return joined.groupBy("cell_line", "transcript_id", "transcript_position", "kmer").agg(
-        F.countDistinct("sample").alias("n_samples"),
+        # A sample scores each site once, so its rows per site are its samples.
+        F.count(F.lit(1)).alias("n_samples"),
         F.avg("score").alias("mean_score"),
         F.min("score").alias("min_score"),
         F.max("score").alias("max_score"),

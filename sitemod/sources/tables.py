@@ -44,9 +44,13 @@ def signal_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def site_reads(spark: SparkSession, tables_dir: str, normalize: bool = True) -> DataFrame:
-    """Staged reads; with ``normalize`` NaN measures become null (both mean missing)."""
+    """Staged reads; with ``normalize`` NaN measures become null (both mean missing).
+
+    An under-partitioned scan is spread by (sample, read_idx), which is even
+    whatever the site skew, so map-side aggregation runs on every task slot.
+    """
     cols = [f.split(" ")[0] for f in READS_SCHEMA.split(", ")]
-    df = spark.read.parquet(table_path(tables_dir, "site_reads")).select(*cols)
+    df = spread(spark.read.parquet(table_path(tables_dir, "site_reads")).select(*cols), ["sample", "read_idx"])
     return normalize_measures(df) if normalize else df
 
 
@@ -62,16 +66,25 @@ def samples_where(spark: SparkSession, tables_dir: str, **conditions: str) -> Da
     return df.select("sample")
 
 
+def sample_names(spark: SparkSession, tables_dir: str, **conditions: str) -> list[str]:
+    """The chosen sample names as a list; bounded by the sample sheet, one row per sample."""
+    return sorted(r["sample"] for r in samples_where(spark, tables_dir, **conditions).collect())
+
+
 def lines_of_samples(spark: SparkSession, tables_dir: str, **conditions: str) -> DataFrame:
     """Signal lines of the samples selected by sample-sheet conditions.
 
-    The sample sheet is one row per sample, so the semi join broadcasts a
-    table whose size is bounded by the number of samples.
+    The sample names become a literal ``IN`` filter, which reaches the Parquet
+    scan (row-group skipping, or partition pruning on a sample-partitioned
+    table) before any line is read or parsed.
     """
-    chosen = samples_where(spark, tables_dir, **conditions)
-    return signal_lines(spark, tables_dir).join(F.broadcast(chosen), "sample", "left_semi")
+    names = sample_names(spark, tables_dir, **conditions)
+    lines = spark.read.parquet(table_path(tables_dir, "signal_lines")).select(
+        "sample", "file_path", "line_no", "line"
+    ).where(F.col("sample").isin(names))
+    return spread(lines, ["file_path", "line_no"])
 
 
 def reads_of_samples(spark: SparkSession, tables_dir: str, **conditions: str) -> DataFrame:
-    chosen = samples_where(spark, tables_dir, **conditions)
-    return site_reads(spark, tables_dir).join(F.broadcast(chosen), "sample", "left_semi")
+    names = sample_names(spark, tables_dir, **conditions)
+    return site_reads(spark, tables_dir).where(F.col("sample").isin(names))

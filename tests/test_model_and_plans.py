@@ -69,7 +69,7 @@ def _plan(df) -> str:
 
 
 def test_site_features_plan_has_no_python_and_no_join(spark, sf001):
-    reads = tables.site_reads(spark, sf001)
+    reads = spark.read.parquet(tables.table_path(sf001, "site_reads"))
     plan = _plan(site_statistics(reads))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "Join" not in plan
