@@ -94,6 +94,36 @@ def compare_cell_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+DRACH_PATTERN = "[AGT][GA]AC[ACT]"
+
+
+def site_motif(kmer: str = "kmer"):
+    """The first DRACH motif in the kmer's middle letters, or null when there is none."""
+    k = F.col(kmer)
+    mid = F.when(F.length(k) >= 2, k.substr(F.lit(2), F.length(k) - 2)).otherwise(F.lit(""))
+    found = F.regexp_extract(mid, DRACH_PATTERN, 0)
+    return F.when(found != "", found)
+
+
+def motif_score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cell line and DRACH motif of the site: scored sites and their mean, min and max score.
+
+    Shows which sequence contexts carry modification in each cell line.  Sites
+    whose middle letters hold no DRACH motif form the row with a null motif.
+    One grouped aggregate over the study scores; the sample sheet side is
+    bounded by the number of samples.
+    """
+    scores = score_study_end_to_end(spark, tables_dir)
+    lines = tables.sample_sheet(spark, tables_dir).select("sample", "cell_line")
+    joined = scores.join(F.broadcast(lines), "sample", "inner").withColumn("motif", site_motif())
+    return joined.groupBy("cell_line", "motif").agg(
+        F.count(F.lit(1)).alias("n_sites"),
+        F.avg("score").alias("mean_score"),
+        F.min("score").alias("min_score"),
+        F.max("score").alias("max_score"),
+    )
+
+
 def featurize_staged(spark: SparkSession, reads: DataFrame, out_path: str) -> DataFrame:
     """Per-sample feature rows of staged reads, written partitioned by sample and read back."""
     features = fplans.sample_model_features(reads)

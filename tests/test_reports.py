@@ -72,3 +72,20 @@ def test_cell_line_comparison_laws(spark, sf001):
     for r in out:
         assert r.min_score <= r.mean_score + 1e-12 and r.mean_score <= r.max_score + 1e-12
         assert 1 <= r.n_samples
+
+
+def test_motif_score_summary_matches_a_brute_force_count(spark, sf001):
+    import re
+    from collections import defaultdict
+    out = {(r.cell_line, r.motif): r for r in scoring.motif_score_summary(spark, sf001).collect()}
+    scores = scoring.score_study_end_to_end(spark, sf001).collect()
+    lines = {r.sample: r.cell_line for r in tables.sample_sheet(spark, sf001).collect()}
+    groups = defaultdict(list)
+    for r in scores:
+        m = re.search(r"[AGT][GA]AC[ACT]", r.kmer[1:-1])
+        groups[(lines[r.sample], m.group(0) if m else None)].append(r.score)
+    assert out.keys() == groups.keys()
+    for k, v in groups.items():
+        assert out[k].n_sites == len(v)
+        assert abs(out[k].mean_score - sum(v) / len(v)) < 1e-12
+        assert out[k].min_score == min(v) and out[k].max_score == max(v)
