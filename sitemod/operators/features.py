@@ -56,16 +56,6 @@ def site_features_map(wide: DataFrame, keys: list[str] = SITE_KEYS) -> DataFrame
     return wide.select(*keys, stats.alias("stats"), F.col(READ_COUNT), flags.alias("flags"))
 
 
-def site_features_wide(packed: DataFrame, keys: list[str] = SITE_KEYS) -> DataFrame:
-    """Inverse of :func:`site_features_map`: one column per statistic and flag."""
-    return packed.select(
-        *keys,
-        *[F.col("stats")[c].alias(c) for c in STAT_COLUMNS],
-        F.col(READ_COUNT),
-        *[F.col("flags")[c].alias(c) for c in SEQUENCE_FLAGS],
-    )
-
-
 def shortlist(sites: DataFrame, extra: list[str] = (), keys_first: bool = True) -> DataFrame:
     """Keys and the 40 model inputs, in model order, chosen by name.
 

@@ -19,7 +19,7 @@ from sitemod.schema import (
     SITE_KEYS,
 )
 from sitemod.plans.sql import KEYS, flag_columns, site_stats_select
-from sitemod.schema import MODEL_INPUTS, SHORTLIST_STATS
+from sitemod.schema import SHORTLIST_STATS
 from sitemod.sources import tables
 
 # Reference SQL: what each site job returns, over the site_reads view.

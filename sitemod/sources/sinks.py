@@ -8,7 +8,6 @@ leaves the others untouched, and a rerun never appends.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sitemod.schema import READS_SCHEMA, SCORE_COLUMNS
 
@@ -62,19 +61,3 @@ def read_scores_csv(spark: SparkSession, path: str) -> DataFrame:
     schema = "transcript_id string, transcript_position bigint, score double, sample string"
     df = read_by_sample(spark, path, schema, fmt="csv", header="true")
     return df.select("sample", "transcript_id", "transcript_position", "score")
-
-
-def write_dataset_csv(scores: DataFrame, path: str) -> None:
-    """One dataset's scores as a single ordered CSV folder (no sample partition)."""
-    order = ["transcript_id", "transcript_position", "kmer"]
-    ranged = scores.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranged.select(*SCORE_COLUMNS).write.mode("overwrite").option("header", "true").csv(path)
-
-
-def read_dataset_csv(spark: SparkSession, path: str, sample: str | None = None) -> DataFrame:
-    df = spark.read.schema("transcript_id string, transcript_position bigint, score double").option(
-        "header", "true"
-    ).csv(path)
-    if sample is not None:
-        df = df.select(F.lit(sample).alias("sample"), *SCORE_COLUMNS)
-    return df
