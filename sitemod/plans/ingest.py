@@ -125,8 +125,9 @@ def stage_lines(spark: SparkSession, lines: DataFrame, staged_path: str, rejects
         report_rejects(signals.rejected_lines(classified), rejects_path)
     finally:
         classified.unpersist()
-    written = lines.select("sample").distinct()
-    return sinks.read_staged_reads(spark, staged_path).join(F.broadcast(written), "sample", "left_semi")
+    # One name per written sample reaches the driver; the read-back prunes to their partitions.
+    written = [r["sample"] for r in lines.select("sample").distinct().collect()]
+    return sinks.read_staged_reads(spark, staged_path).where(F.col("sample").isin(written))
 
 
 def folder_samples(lines: DataFrame) -> DataFrame:

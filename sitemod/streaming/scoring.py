@@ -3,10 +3,11 @@
 Scaling uses all of a sample's sites, so a sample can only be scored once
 all its reads are in.  Producers announce a finished sample in a manifest
 table (sample, n_reads).  Each micro-batch appends its reads to a staging
-table (idempotently, under its batch id) and then scores every announced
-sample whose staged row count has reached the announced count and that has
-no scores yet.  Scores are written per sample with dynamic partition
-overwrite, so a retried batch rewrites the same partitions.
+table and its per-sample row counts to a small counts table (both
+idempotently, under its batch id), then scores every announced sample whose
+counted rows have reached the announced count and that has no scores yet.
+Scores are written per sample with dynamic partition overwrite, so a retried
+batch rewrites the same partitions.
 """
 
 from __future__ import annotations
@@ -35,10 +36,19 @@ def scored_samples(spark: SparkSession, scores_path: str) -> list[str]:
     return [r["sample"] for r in df.select("sample").distinct().collect()]
 
 
-def complete_samples(spark: SparkSession, staged_path: str, manifest: DataFrame) -> list[str]:
-    """Announced samples whose staged rows have all arrived (one row per sample reaches the driver)."""
-    staged_counts = read_staged(spark, staged_path).groupBy("sample").agg(F.count(F.lit(1)).alias("n_staged"))
-    ready = manifest.join(staged_counts, "sample").where(F.col("n_staged") >= F.col("n_reads"))
+def complete_samples(spark: SparkSession, counts_path: str, manifest: DataFrame) -> list[str]:
+    """Announced samples whose staged rows have all arrived.
+
+    ``counts_path`` holds one row per sample and batch, so this check reads a
+    table that grows with batches, never the staged reads themselves; one row
+    per sample reaches the driver.
+    """
+    try:
+        counts = spark.read.schema("sample string, n bigint, batch_id bigint").parquet(counts_path)
+    except Exception:
+        return []
+    staged = counts.groupBy("sample").agg(F.sum("n").alias("n_staged"))
+    ready = manifest.join(staged, "sample").where(F.col("n_staged") >= F.col("n_reads"))
     return [r["sample"] for r in ready.select("sample").collect()]
 
 
@@ -46,10 +56,10 @@ def score_complete(spark: SparkSession, model: PipelineModel, staged_path: str,
                    scores_path: str) -> None:
     manifest = spark.read.parquet(manifest_path)
     done = set(scored_samples(spark, scores_path))
-    todo = [s for s in complete_samples(spark, staged_path, manifest) if s not in done]
+    todo = [s for s in complete_samples(spark, f"{staged_path}/_counts", manifest) if s not in done]
     if not todo:
         return
-    reads = normalize_measures(read_staged(spark, staged_path).where(F.col("sample").isin(todo)))
+    reads = normalize_measures(read_staged(spark, f"{staged_path}/reads").where(F.col("sample").isin(todo)))
     features = fplans.sample_model_features(reads)
     scores = mdl.score(model, features, keep=SITE_KEYS)
     sinks.write_by_sample(scores.select("transcript_id", "transcript_position", "kmer", "score", "sample"),
@@ -76,7 +86,12 @@ def start_sample_scoring(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, staged_path, batch_id)
+        kept = batch.persist()
+        try:
+            write_batch(kept, f"{staged_path}/reads", batch_id)
+            write_batch(kept.groupBy("sample").agg(F.count(F.lit(1)).alias("n")), f"{staged_path}/_counts", batch_id)
+        finally:
+            kept.unpersist()
         score_complete(spark, model, staged_path, manifest_path, scores_path)
 
     writer = reads.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_path)
