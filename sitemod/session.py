@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if root:
             sc.setCheckpointDir(root)
+    if not root and sc.master.startswith("local"):
+        # A local-mode session runs on one machine, so a local folder is shared by all its tasks.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="sitemod-checkpoint-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder before running jobs"
