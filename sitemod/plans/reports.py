@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitemod.operators.statistics import site_read_count
 from sitemod.schema import MEASURES, SITE_KEYS
 from sitemod.plans.sql import is_nan
 from sitemod.sources import tables
@@ -18,6 +19,39 @@ MEASURE_MISSING_COUNTS_SQL = " UNION ALL ".join(
 )
 
 
+# Sites with fewer reads than this are counted as shallow.
+SHALLOW_DEPTH = 20
+
+SITE_DEPTH_SUMMARY_SQL = (
+    "SELECT sample, CAST(count(*) AS BIGINT) AS n_sites, CAST(sum(read_count) AS BIGINT) AS n_reads, "
+    "avg(read_count) AS mean_depth, CAST(quantile_cont(read_count, 0.5) AS DOUBLE) AS median_depth, "
+    "CAST(quantile_cont(read_count, 0.9) AS DOUBLE) AS p90_depth, CAST(max(read_count) AS BIGINT) AS max_depth, "
+    f"CAST(count(*) FILTER (WHERE read_count < {SHALLOW_DEPTH}) AS BIGINT) AS n_shallow_sites "
+    "FROM (SELECT sample, count(*) AS read_count FROM site_reads GROUP BY sample, transcript_id, transcript_position, kmer) "
+    "GROUP BY sample"
+)
+
+
+def site_depth_summary(spark: SparkSession, tables_dir: str, shallow: int = SHALLOW_DEPTH) -> DataFrame:
+    """Per sample: sites, reads, and the distribution of reads per site (read depth).
+
+    Depth drives how much a site's statistics can be trusted; ``n_shallow_sites``
+    counts sites with fewer than ``shallow`` reads.  Reads are first counted per
+    site (one shuffle, partial per task), then sites are summarised per sample;
+    the exact percentiles keep one count per distinct depth.
+    """
+    depth = site_read_count(tables.site_reads(spark, tables_dir, normalize=False))
+    return depth.groupBy("sample").agg(
+        F.count(F.lit(1)).alias("n_sites"),
+        F.sum("read_count").cast("bigint").alias("n_reads"),
+        F.avg("read_count").alias("mean_depth"),
+        F.percentile("read_count", 0.5).alias("median_depth"),
+        F.percentile("read_count", 0.9).alias("p90_depth"),
+        F.max("read_count").alias("max_depth"),
+        F.count_if(F.col("read_count") < shallow).alias("n_shallow_sites"),
+    )
+
+
 def measure_missing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sample and measure: rows, rows with a null value and rows with NaN (counted apart).
 

@@ -32,6 +32,7 @@ CASES = [
     (features.scaling_statistics, features.SCALING_STATISTICS_SQL),
     (features.feature_matrix, features.FEATURE_MATRIX_SQL),
     (reports.measure_missing_counts, reports.MEASURE_MISSING_COUNTS_SQL),
+    (reports.site_depth_summary, reports.SITE_DEPTH_SUMMARY_SQL),
 ]
 
 READ_LEVEL = {labels.label_reads, labels.drop_unlabelled_reads}
