@@ -49,6 +49,15 @@ def site_feature_columns(reads: DataFrame, keys: list[str] = SITE_KEYS) -> DataF
     return with_sequence_flags(site_statistics(reads, keys=keys))
 
 
+MODEL_STATS = ["min", "std", "last"]
+
+
+def model_feature_columns(reads: DataFrame, keys: list[str] = SITE_KEYS) -> DataFrame:
+    """Site table with only what the model uses: min, std and last of each measure,
+    read_count and the 26 flags (the shortlist then picks 12 of the statistics)."""
+    return with_sequence_flags(site_statistics(reads, stats=MODEL_STATS, keys=keys))
+
+
 def site_features_map(wide: DataFrame, keys: list[str] = SITE_KEYS) -> DataFrame:
     """Packed form of the wide table: ``stats`` and ``flags`` maps keyed by column name."""
     stats = F.create_map(*[x for c in STAT_COLUMNS for x in (F.lit(c), F.col(c))])

@@ -23,7 +23,7 @@ def stat_expression(measure: str, stat: str) -> Column:
     if stat == "mean":
         return F.avg(x)
     if stat == "median":
-        # Exact median; an even count averages the middle two values.
+        # Exact median over one group's buffer of value counts.
         return F.median(x)
     if stat == "min":
         return F.min(x)
@@ -44,17 +44,50 @@ def site_statistics(
     measures: Iterable[str] = MEASURES,
     keys: list[str] = SITE_KEYS,
     with_count: bool = True,
+    medians_by_counts: bool = True,
 ) -> DataFrame:
     """One row per site key with ``<measure>_<stat>`` columns (stat outer, measure inner).
 
     ``read_count`` counts every read, including reads with missing measures
-    and repeated rows.
+    and repeated rows.  All statistics but the median have fixed-size
+    aggregation buffers and come from one grouped aggregate; exact medians
+    come from :func:`exact_site_medians` and are joined on the site key.
+    With ``medians_by_counts`` off, medians are computed inside the single
+    aggregate instead (as a stateful stream needs).
+    """
+    stats, measures = list(stats), list(measures)
+    others = [s for s in stats if s != "median" or not medians_by_counts]
+    aggs = [stat_expression(m, s).alias(f"{m}_{s}") for s in others for m in measures]
+    aggs.append(F.count(F.lit(1)).alias(READ_COUNT))
+    out = reads.groupBy(*keys).agg(*aggs)
+    if "median" in stats and medians_by_counts:
+        out = out.join(exact_site_medians(reads, measures, keys), keys, "left")
+    cols = [f"{m}_{s}" for s in stats for m in measures] + ([READ_COUNT] if with_count else [])
+    return out.select(*keys, *cols)
+
+
+def exact_site_medians(reads: DataFrame, measures: Iterable[str] = MEASURES,
+                       keys: list[str] = SITE_KEYS) -> DataFrame:
+    """Exact median of each measure at every site, safe for very deep sites.
+
+    Reads are first counted per (site, measure, value), shuffled by the value
+    too, so one deep site is spread over many tasks and repeated values
+    collapse map-side.  The median is then a frequency-weighted percentile
+    over the site's distinct values only: the work per site is bounded by its
+    distinct values, however many reads and map tasks it has.  An even count
+    averages the two middle values; a measure with no value gives null.
     """
     measures = list(measures)
-    aggs = [stat_expression(m, s).alias(f"{m}_{s}") for s in stats for m in measures]
-    if with_count:
-        aggs.append(F.count(F.lit(1)).alias(READ_COUNT))
-    return reads.groupBy(*keys).agg(*aggs)
+    entries = F.array(*[F.struct(F.lit(m).alias("measure"), missing_as_null(m).alias("value")) for m in measures])
+    long = reads.select(*keys, F.inline(entries)).where(F.col("value").isNotNull())
+    counts = long.groupBy(*keys, "measure", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_measure = counts.groupBy(*keys, "measure").agg(
+        F.percentile(F.col("value"), 0.5, F.col("n")).alias("median")
+    )
+    packed = per_measure.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("measure", "median"))).alias("medians")
+    )
+    return packed.select(*keys, *[F.col("medians")[m].alias(f"{m}_median") for m in measures])
 
 
 def site_read_count(reads: DataFrame, keys: list[str] = SITE_KEYS) -> DataFrame:

@@ -78,7 +78,7 @@ def dataset_model_features(reads: DataFrame) -> DataFrame:
     columns gives the same rows and lets Catalyst drop the unused statistics
     (the nine exact medians among them) from the aggregation.
     """
-    short = keep(feat.shortlist(feat.site_feature_columns(reads)))
+    short = keep(feat.shortlist(feat.model_feature_columns(reads)))
     return scaling.standardize(short, MODEL_SCALED, cast_double=[READ_COUNT])
 
 
@@ -88,7 +88,7 @@ def sample_model_features(reads: DataFrame, scale_count: bool = False) -> DataFr
     ``read_count`` stays the raw count unless ``scale_count`` is set, in which
     case it is z-scored like the statistics (as training scales it).
     """
-    short = keep(feat.shortlist(feat.site_feature_columns(reads)))
+    short = keep(feat.shortlist(feat.model_feature_columns(reads)))
     cols = SHORTLIST_STATS + ([READ_COUNT] if scale_count else [])
     return scaling.standardize(short, cols, cast_double=[READ_COUNT] if scale_count else [])
 
@@ -130,7 +130,7 @@ def site_model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def labelled_training_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unscaled shortlist of the training sites, with gene_id and label."""
     reads = signals.parse_signal_lines(tables.lines_of_samples(spark, tables_dir, role=ROLE_TRAIN)).reads
-    short = feat.shortlist(feat.site_feature_columns(reads))
+    short = feat.shortlist(feat.model_feature_columns(reads))
     return lab.label_sites(short, tables.label_info(spark, tables_dir))
 
 
@@ -163,6 +163,6 @@ def standardize_with_training_stats(spark: SparkSession, tables_dir: str) -> Dat
     """
     cols = SHORTLIST_STATS + [READ_COUNT]
     reference = scaling.reference_statistics(labelled_training_sites(spark, tables_dir), cols)
-    short = feat.shortlist(feat.site_feature_columns(tables.site_reads(spark, tables_dir)))
+    short = feat.shortlist(feat.model_feature_columns(tables.site_reads(spark, tables_dir)))
     short = short.withColumn(READ_COUNT, F.col(READ_COUNT).cast("double"))
     return scaling.standardize_with(short, cols, reference)

@@ -101,7 +101,7 @@ def site_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shortlist_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys and the 40 model inputs, unscaled: sample, transcript_id, kmer, position, ..."""
-    wide = feat.site_feature_columns(tables.site_reads(spark, tables_dir))
+    wide = feat.model_feature_columns(tables.site_reads(spark, tables_dir))
     return feat.shortlist(wide, keys_first=False)
 
 

@@ -35,7 +35,7 @@ def start_site_features(
         .option("recursiveFileLookup", "true")
         .parquet(reads_path)
     )
-    stats = site_statistics(reads)
+    stats = site_statistics(reads, medians_by_counts=False)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         write_batch(feat.site_features_map(feat.with_sequence_flags(changed)), output_path, batch_id)

@@ -68,14 +68,20 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_site_features_plan_has_no_python_and_no_join(spark, sf001):
+def test_model_statistics_plan_is_one_shuffle_without_python_or_join(spark, sf001):
+    from sitemod.operators.features import model_feature_columns
     reads = spark.read.parquet(tables.table_path(sf001, "site_reads"))
-    plan = _plan(site_statistics(reads))
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    plan = _plan(model_feature_columns(reads))
+    assert "Python" not in plan
     assert "Join" not in plan
     assert plan.count("Exchange") == 1
 
 
+def test_full_statistics_plan_has_no_python(spark, sf001):
+    plan = _plan(site_statistics(spark.read.parquet(tables.table_path(sf001, "site_reads"))))
+    assert "Python" not in plan
+
+
 def test_signal_parse_plan_stays_in_the_jvm(spark, sf001):
     lines = spark.read.parquet(tables.table_path(sf001, "signal_lines")).select("sample", "file_path", "line_no", "line")
     plan = _plan(signals.parse_signal_lines(lines).reads)
