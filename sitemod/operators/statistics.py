@@ -78,7 +78,10 @@ def exact_site_medians(reads: DataFrame, measures: Iterable[str] = MEASURES,
     averages the two middle values; a measure with no value gives null.
     """
     measures = list(measures)
-    entries = F.array(*[F.struct(F.lit(m).alias("measure"), missing_as_null(m).alias("value")) for m in measures])
+    # Measures are numbered so the two value-level shuffles hash a small integer, not a name.
+    entries = F.array(*[
+        F.struct(F.lit(i).alias("measure"), missing_as_null(m).alias("value")) for i, m in enumerate(measures)
+    ])
     long = reads.select(*keys, F.inline(entries)).where(F.col("value").isNotNull())
     counts = long.groupBy(*keys, "measure", "value").agg(F.count(F.lit(1)).alias("n"))
     per_measure = counts.groupBy(*keys, "measure").agg(
@@ -87,7 +90,7 @@ def exact_site_medians(reads: DataFrame, measures: Iterable[str] = MEASURES,
     packed = per_measure.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("measure", "median"))).alias("medians")
     )
-    return packed.select(*keys, *[F.col("medians")[m].alias(f"{m}_median") for m in measures])
+    return packed.select(*keys, *[F.col("medians")[i].alias(f"{m}_median") for i, m in enumerate(measures)])
 
 
 def site_read_count(reads: DataFrame, keys: list[str] = SITE_KEYS) -> DataFrame:
