@@ -4,8 +4,7 @@ The stored model is a ``PipelineModel`` whose first stage turns the 40 named
 model inputs into a vector (null -> 0.0), so the folder alone suffices to
 score: no scaler or column list lives beside it.
 
-Settings follow the original single-machine model where MLlib has an
-equivalent: logistic loss, positives weighted by the class ratio, at least 58
+Settings: logistic loss, positives weighted by the class ratio, at least 58
 sites per leaf, a feature fraction of 0.9013 drawn per node, a row fraction
 of 0.3887 per tree and seed 42.  MLlib grows trees by depth and gives its
 first tree full weight, so tree count, depth and step size are our own.

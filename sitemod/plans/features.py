@@ -1,6 +1,6 @@
 """Feature jobs: standardised site values and model input rows.
 
-Two scalings exist, as in the original workflows:
+Two scalings are offered:
 
 * per dataset (single-dataset and training flows): all 55 site values,
   read count included, z-scored over the dataset's sites, then shortlisted;
@@ -73,10 +73,10 @@ MODEL_SCALED = SHORTLIST_STATS + [READ_COUNT]
 def dataset_model_features(reads: DataFrame) -> DataFrame:
     """Per-dataset model inputs: the 12 statistics and read_count z-scored over the dataset.
 
-    The original flow z-scores all 55 site values and then keeps 13 of them;
-    a z-score depends on its own column only, so scaling just the kept
-    columns gives the same rows and lets Catalyst drop the unused statistics
-    (the nine exact medians among them) from the aggregation.
+    A z-score depends on its own column only, so scaling just the 13 kept
+    columns gives the same rows as scaling all 55 site values and then
+    keeping 13, and lets Catalyst drop the unused statistics from the
+    aggregation.
     """
     short = keep(feat.shortlist(feat.model_feature_columns(reads)))
     return scaling.standardize(short, MODEL_SCALED, cast_double=[READ_COUNT])

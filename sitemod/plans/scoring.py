@@ -34,8 +34,8 @@ def predict_datasets(spark: SparkSession, tables_dir: str, out_path: str | None
 def score_reads(model, reads: DataFrame, features_path: str | None = None) -> DataFrame:
     """Per-sample features of staged reads scored by ``model``.
 
-    Read count reaches the model raw, as the multi-sample flow has always
-    done.  With ``features_path`` the feature rows are also written there,
+    Read count reaches the model raw, as the per-sample features define it.
+    With ``features_path`` the feature rows are also written there,
     partitioned by sample.
     """
     features = fplans.keep(fplans.sample_model_features(reads))

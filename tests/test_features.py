@@ -121,12 +121,12 @@ def test_per_dataset_and_per_sample_scaling_agree_except_read_count(spark, sf001
     assert dict(raw.dtypes)["read_count"] == "bigint" and dict(scaled.dtypes)["read_count"] == "double"
 
 
-def test_original_names_round_trip(spark, sf001):
-    from sitemod.operators.naming import from_original_names, to_original_names
+def test_legacy_names_round_trip(spark, sf001):
+    from sitemod.operators.naming import from_legacy_names, to_legacy_names
     from sitemod.plans import sites as site_jobs
     short = site_jobs.shortlist_features(spark, sf001)
-    renamed = to_original_names(short)
+    renamed = to_legacy_names(short)
     assert "central mean signal_read_std" in renamed.columns and "Read counts" in renamed.columns
     assert "AGACA_motif" in renamed.columns and "First_Nucleotide_A" in renamed.columns
     assert "Nucleotide Sequence" in renamed.columns
-    assert from_original_names(renamed).columns == short.columns
+    assert from_legacy_names(renamed).columns == short.columns
