@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemod.llm.contamination import find_contamination, n_hit_words
+from sitemod.llm.licenses import find_licenses
 from sitemod.llm.mixing import mix_documents
 from sitemod.llm.near_duplicates import near_duplicate_groups
 from sitemod.llm.repetition import judge_repetition, repetition_measures
 from sitemod.llm.sharding import assign_shards
 from sitemod.llm.token_counts import add_token_counts
+from sitemod.llm.toxicity import THRESHOLD, add_toxicity, is_held_out, train_toxicity
+from sitemod.llm.web_text import extract_main_text
 from sitemod.sources.tables import table_path
 
 
@@ -63,3 +66,22 @@ def assign_document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharded.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, by a classifier that never saw the held-out quarter of the labels."""
+    docs, labels = _documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "labels"))
+    model = train_toxicity(docs, labels.where(~is_held_out()))
+    return add_toxicity(docs, model, keep=["doc_id"]).select(
+        "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    )
+
+
+def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_main_text(spark.read.parquet(table_path(tables_dir, "pages")))
+
+
+def find_document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices in every document."""
+    return find_licenses(_documents(spark, tables_dir), keep=["doc_id"])

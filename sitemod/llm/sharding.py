@@ -99,3 +99,13 @@ def assign_shards(
     return ordered.join(F.broadcast(sizes), ["shard", "part"]).select(
         F.col("id").alias(id_column), "size", "text_crc32", "text_hash", "shard", (F.col("place") + F.col("offset")).alias("slot")
     )
+
+
+def add_shards(docs: DataFrame, metadata: list[str], target_bytes: int | None = None, shards: int = 8, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents with their ``shard``; a column of that name that they have already gives way."""
+    docs = docs.drop("shard")
+    placed = assign_shards(docs, metadata, target_bytes, shards, id_column, text)
+    # Documents with equal id and text always share a shard.
+    placed = placed.select(F.col(id_column).alias("__id"), F.col("text_hash").alias("__text"), "shard").distinct()
+    same = F.col(id_column).eqNullSafe(F.col("__id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("__text"))
+    return docs.join(placed, same).drop("__id", "__text")
