@@ -14,12 +14,21 @@ from pyspark.sql import functions as F
 
 from sitemod.session import checkpoint_root
 
-#: Cell tables of more rows than this are joined, not broadcast.
+#: Cell tables of more rows than this are joined, not broadcast; smaller ones fit one partition.
 BROADCAST_CELLS = 100_000
 TOLERANCE = 1e-3
 MAX_SWEEPS = 50
 
 
+def _compact(cells: DataFrame) -> DataFrame:
+    """The cells from the checkpoint folder, in as many partitions as their number needs.
+
+    A table of one partition is summed and joined without any shuffle.
+    """
+    cells = cells.checkpoint()
+    return cells.coalesce(1 + cells.count() // BROADCAST_CELLS)
+
+
 def estimated_tokens(text: str = "text") -> Column:
     """About four bytes to a token; none for null and empty texts."""
     return F.ceil(F.coalesce(F.octet_length(text), F.lit(0)) / 4)
@@ -45,7 +54,7 @@ def token_cells(docs: DataFrame, columns: dict[str, Column], tokens: Column) ->
     """Tokens of every combination of the columns' values; null counts as the empty value."""
     checkpoint_root(docs.sparkSession)
     cells = docs.select(*[F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in columns.items()], tokens.alias("tokens"))
-    return cells.groupBy(*columns).agg(F.sum("tokens").alias("tokens")).where("tokens > 0").checkpoint()
+    return _compact(cells.groupBy(*columns).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"))
 
 
 def fit_weights(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
@@ -56,12 +65,12 @@ def fit_weights(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     contradict each other, the last of ``MAX_SWEEPS`` sweeps counts.
     """
     kept = reduce(lambda a, c: a.join(targets[c].where("share > 0").select(c), c, "left_semi"), targets, cells)
-    fitted = kept.withColumn("weight", F.col("tokens").cast("double")).checkpoint()
+    fitted = _compact(kept.withColumn("weight", F.col("tokens").cast("double")))
     goals = {}
     for column, target in targets.items():
         there = target.where("share > 0").join(fitted.select(column).distinct(), column, "left_semi")
-        total = there.agg(F.sum("share").alias("all"))
-        goals[column] = there.join(F.broadcast(total)).select(column, (F.col("share") / F.col("all")).alias("share")).checkpoint()
+        total = there.agg(F.sum("share")).first()[0] or 1.0
+        goals[column] = _compact(there.select(column, (F.col("share") / F.lit(total)).alias("share")))
     for _ in range(MAX_SWEEPS):
         off = []
         for column, goal in goals.items():
@@ -69,7 +78,7 @@ def fit_weights(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
             factors = now.select(column, (F.col("share") / F.col("now")).alias("factor"), (F.col("now") - F.col("share")).alias(f"off_{column}"))
             fitted = fitted.join(factors, column).withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
             off.append(f"off_{column}")
-        fitted = fitted.checkpoint()
+        fitted = _compact(fitted)
         worst = fitted.agg(F.max(F.greatest(*[F.abs(c) for c in off], F.lit(0.0)))).first()[0]
         fitted = fitted.drop(*off)
         if worst is None or worst < TOLERANCE:
