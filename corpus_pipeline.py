@@ -44,7 +44,7 @@ def draw_mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def assign_to_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add the shard of every document."""
-    return add_shards(docs, ["source", "lang"])
+    return add_shards(docs, ["lang"])
 
 
 STAGES = [

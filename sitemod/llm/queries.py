@@ -62,7 +62,7 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assign_document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eight shards of near equal bytes, with a slot for every document."""
-    sharded = assign_shards(_documents(spark, tables_dir), ["source", "lang"])
+    sharded = assign_shards(_documents(spark, tables_dir), ["lang"])
     return sharded.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )

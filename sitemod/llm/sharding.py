@@ -19,6 +19,10 @@ from sitemod.session import checkpoint_root
 TIES = ["text_crc32", "text_hash", "id"]
 
 
+#: Tables with a row for each node are joined, not broadcast, from so many nodes on.
+BROADCAST_NODES = 1 << 17
+
+
 def _place(value: Column) -> Column:
     """A fixed place between 0 and 1 for each value of a column without an order of its own."""
     return F.shiftrightunsigned(F.xxhash64(value), 11) / F.lit(float(1 << 53))
@@ -35,29 +39,34 @@ def _in_order(points: DataFrame, *order: str) -> DataFrame:
     return ranged.withColumns({"part": part, "place": F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)})
 
 
-def _split(points: DataFrame, axes: list[str]) -> DataFrame:
-    """Put the documents of every node into its two halves."""
+def _split(points: DataFrame, axes: list[str], n_nodes: int) -> DataFrame:
+    """Put the documents of each of the ``n_nodes`` nodes into its two halves."""
+
+    def small(nodes: DataFrame) -> DataFrame:
+        return F.broadcast(nodes) if n_nodes <= BROADCAST_NODES else nodes
+
     widths = F.array(*[F.max(axis) - F.min(axis) for axis in axes])
     nodes = points.groupBy("node").agg(F.sum("size").alias("total"), widths.alias("widths"))
     nodes = nodes.select("node", "total", F.array_position("widths", F.array_max("widths")).cast("int").alias("axis")).checkpoint()
-    placed = points.join(nodes.select("node", "axis"), "node").withColumn("at", F.element_at(F.array(*axes), F.col("axis"))).drop("axis")
+    placed = points.join(small(nodes.select("node", "axis")), "node").withColumn("at", F.element_at(F.array(*axes), F.col("axis"))).drop("axis")
     ordered = _in_order(placed, "node", "at", *TIES)
 
     parts = ordered.groupBy("node", "part").agg(F.sum("size").alias("bytes"))
-    parts = parts.withColumn("before", _before(parts, "node", "part", "bytes")).join(nodes, "node")
+    parts = parts.withColumn("before", _before(parts, "node", "part", "bytes")).join(small(nodes), "node")
     middle = parts.where("2 * before < total and 2 * (before + bytes) >= total").select("node", "part", "before", "total")
     running = F.sum("size").over(Window.partitionBy("node").orderBy("place").rowsBetween(Window.unboundedPreceding, 0))
     key = F.struct("at", *TIES)
     cuts = (
-        ordered.join(middle, ["node", "part"])
+        ordered.join(small(middle), ["node", "part"])
         .withColumn("filled", F.col("before") + running)
         # A document stays before the cut if more than half of it lies there.
         .where("2 * filled - size <= total")
         .groupBy("node")
         .agg(F.max(key).alias("cut"))
+        .checkpoint()
     )
     after = F.coalesce(key > F.col("cut"), F.lit(True)).cast("int")
-    return ordered.drop("part", "place").join(cuts, "node", "left").withColumn("node", 2 * F.col("node") + after).drop("cut", "at")
+    return ordered.drop("part", "place").join(small(cuts), "node", "left").withColumn("node", 2 * F.col("node") + after).drop("cut", "at")
 
 
 def assign_shards(
@@ -69,32 +78,31 @@ def assign_shards(
     which is rounded up to a power of two. Gives id, ``size`` (bytes of the text and one more),
     ``text_crc32``, ``text_hash``, ``shard`` and ``slot``, which counts from 0 in every shard.
 
-    Dimensions are the size and the ``metadata`` columns, taken from one document for all equal
-    texts. These lie side by side, so a shard's end can part only the one group that it meets.
-    Null and empty texts have size 1; null metadata is a value like others; documents without
-    an id and repeated rows get slots of their own. An empty table gives an empty result.
+    Dimensions are the size, the bytes to a character, which tells scripts apart, and the
+    ``metadata`` columns. Equal texts with equal metadata lie side by side, so a shard's end can
+    part only the one group that it meets. Null and empty texts have size 1; null metadata is a
+    value like others; documents without an id and repeated rows get slots of their own. An
+    empty table gives an empty result.
     """
     checkpoint_root(docs.sparkSession)
     body = F.coalesce(text, F.lit(""))
-    rows = docs.select(
+    axes = {"axis_size": F.log2(F.octet_length(body) + 1) / 32, "axis_script": F.coalesce(F.try_divide(F.octet_length(body), F.length(body)), F.lit(1.0)) / 4}
+    axes |= {f"axis_{i}": _place(F.col(name)) for i, name in enumerate(metadata)}
+    points = docs.select(
         F.col(id_column).alias("id"),
         (F.octet_length(body) + 1).cast("long").alias("size"),
         F.crc32(body.cast("binary")).alias("text_crc32"),
         F.xxhash64(body).alias("text_hash"),
-        *[_place(F.col(name)).alias(f"axis_{i}") for i, name in enumerate(metadata)],
+        F.lit(0).cast("long").alias("node"),
+        *[axis.alias(name) for name, axis in axes.items()],
     ).checkpoint()
-    same = ["text_crc32", "text_hash"]
-    axes = [f"axis_{i}" for i in range(len(metadata))]
-    groups = rows.groupBy(*same).agg(F.min(F.struct(F.lit(0), *axes)).alias("first"), F.count("*").alias("n")).where("n > 1")
-    points = rows.join(groups, same, "left").withColumns({a: F.coalesce(F.col(f"first.{a}"), F.col(a)) for a in axes}).drop("first", "n")
-    points = points.withColumns({"axis_size": F.log2("size") / 32, "node": F.lit(0).cast("long")})
-
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    for _ in range(math.ceil(math.log2(max(1.0, total / target_bytes if target_bytes else shards)))):
-        points = _split(points, ["axis_size", *axes])
+    total = points.agg(F.sum("size")).first()[0] or 0
+    for level in range(math.ceil(math.log2(max(1.0, total / target_bytes if target_bytes else shards)))):
+        points = _split(points, list(axes), 1 << level)
 
-    ordered = _in_order(points.select("id", "size", *same, F.col("node").cast("int").alias("shard")), "shard", *TIES)
+    ordered = _in_order(points.select("id", "size", "text_crc32", "text_hash", F.col("node").cast("int").alias("shard")), "shard", *TIES)
     sizes = ordered.groupBy("shard", "part").agg(F.count("*").alias("n"), F.min("place").alias("begin"))
+    # One row for each partition and shard that meet: few more than there are of both.
     sizes = sizes.select("shard", "part", (_before(sizes, "shard", "part", "n") - F.col("begin")).alias("offset"))
     return ordered.join(F.broadcast(sizes), ["shard", "part"]).select(
         F.col("id").alias(id_column), "size", "text_crc32", "text_hash", "shard", (F.col("place") + F.col("offset")).alias("slot")
