@@ -23,6 +23,14 @@ def normalize_measures(reads: DataFrame, measures: list[str] = MEASURES) -> Data
     return reads.withColumns({m: missing_as_null(m) for m in measures})
 
 
+def population_deviation(x: Column) -> Column:
+    """Population standard deviation, exactly 0 when all values are equal.
+
+    Merged partial deviations of equal values need not come out as 0.
+    """
+    return F.when(F.min(x) == F.max(x), F.lit(0.0)).otherwise(F.stddev_pop(x))
+
+
 def zscore(x: Column, mean: Column, std: Column) -> Column:
     """(x - mean) / std with population std; 0 when std is 0, null when x is null."""
     return F.when(x.isNull(), F.lit(None).cast("double")).when(

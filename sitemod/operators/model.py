@@ -17,7 +17,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemod.schema import MODEL_INPUTS
@@ -50,8 +50,17 @@ def classifier_pipeline(inputs: list[str] = MODEL_INPUTS, weight_col: str = "wei
     return Pipeline(stages=[_input_stage(inputs), assembler, gbt])
 
 
-def train_classifier(training: DataFrame, inputs: list[str] = MODEL_INPUTS, **overrides) -> PipelineModel:
-    """Fit on rows carrying the model inputs, ``label`` (0/1) and ``weight``."""
+def train_classifier(training: DataFrame, inputs: list[str] = MODEL_INPUTS, partitions: int = 8, **overrides) -> PipelineModel:
+    """Fit on rows carrying the model inputs, ``label`` (0/1) and ``weight``.
+
+    Row sampling depends on the order of rows and partitions, so both are fixed first: the same
+    rows and seed give the same model under any shuffle settings. Inputs are rounded for the
+    same reason, as sums over partitions differ in their last digits. ``partitions`` is the
+    caller's choice for larger training tables; another number gives another sample.
+    """
+    rounded = {c: F.round(F.col(c).cast("double"), 9) for c in inputs}
+    order = sorted(training.columns)
+    training = training.withColumns(rounded).repartition(partitions, *order).sortWithinPartitions(*order)
     data = training.withColumn("label", F.col("label").cast("double")).withColumn(
         "weight", F.col("weight").cast("double")
     )
@@ -69,11 +78,17 @@ def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
+def model_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``; any other problem with a model shows when it is loaded."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
 def area_under_roc(scored: DataFrame, score_col: str = "score", label_col: str = "label") -> float:
     """ROC AUC of a score column against a 0/1 label, computed on the cluster."""
-    ev = BinaryClassificationEvaluator(rawPredictionCol=score_col, labelCol=label_col, metricName="areaUnderROC")
+    ev = BinaryClassificationEvaluator(rawPredictionCol=score_col, labelCol=label_col, metricName="areaUnderROC", numBins=0)
     return ev.evaluate(scored.select(F.col(score_col).cast("double"), F.col(label_col).cast("double")))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitemod.functions.measures import zscore
+from sitemod.functions.measures import population_deviation, zscore
 
 
 def _mean(c: str) -> str:
@@ -35,7 +35,7 @@ def group_statistics(sites: DataFrame, columns: Sequence[str], by: Sequence[str]
     aggs = []
     for c in columns:
         x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(_count(c)), F.avg(x).alias(_mean(c)), F.stddev_pop(x).alias(_std(c))]
+        aggs += [F.count(x).alias(_count(c)), F.avg(x).alias(_mean(c)), population_deviation(x).alias(_std(c))]
     return sites.groupBy(*by).agg(*aggs)
 
 

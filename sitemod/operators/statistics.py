@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitemod.functions.measures import missing_as_null
+from sitemod.functions.measures import missing_as_null, population_deviation
 from sitemod.schema import MEASURES, READ_COUNT, SITE_KEYS, STATS
 
 
@@ -31,7 +31,7 @@ def stat_expression(measure: str, stat: str) -> Column:
         return F.max(x)
     if stat == "std":
         # Population deviation: one value gives 0, not null.
-        return F.stddev_pop(x)
+        return population_deviation(x)
     if stat == "last":
         # Value of the greatest read_idx among reads where this measure exists.
         return F.max_by(x, F.when(x.isNotNull(), F.col("read_idx")))
@@ -44,16 +44,15 @@ def site_statistics(
     measures: Iterable[str] = MEASURES,
     keys: list[str] = SITE_KEYS,
     with_count: bool = True,
-    medians_by_counts: bool = True,
+    medians_by_counts: bool = False,
 ) -> DataFrame:
     """One row per site key with ``<measure>_<stat>`` columns (stat outer, measure inner).
 
     ``read_count`` counts every read, including reads with missing measures
-    and repeated rows.  All statistics but the median have fixed-size
-    aggregation buffers and come from one grouped aggregate; exact medians
-    come from :func:`exact_site_medians` and are joined on the site key.
-    With ``medians_by_counts`` off, medians are computed inside the single
-    aggregate instead (as a stateful stream needs).
+    and repeated rows.  Everything comes from one grouped aggregate; an exact
+    median's buffer there holds the site's distinct values.  For sites with
+    more distinct values than a task can hold, ``medians_by_counts`` takes the
+    medians from :func:`exact_site_medians` and joins them on the site key.
     """
     stats, measures = list(stats), list(measures)
     others = [s for s in stats if s != "median" or not medians_by_counts]

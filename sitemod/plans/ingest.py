@@ -78,9 +78,9 @@ def ingest_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def report_rejects(rejects: DataFrame, path: str) -> None:
+def report_rejects(rejects: DataFrame, path: str, samples: list[str] | None = None) -> None:
     """Write a reject report (sample, file_path, line_no, line, reason) partitioned by sample."""
-    sinks.write_by_sample(rejects, path)
+    sinks.write_by_sample(rejects, path, samples=samples)
 
 
 def parse_samples(spark: SparkSession, tables_dir: str, **conditions: str) -> signals.ParsedSignals:
@@ -117,16 +117,16 @@ def stage_lines(spark: SparkSession, lines: DataFrame, staged_path: str, rejects
     rejects go to ``rejects_path`` the same way.  Returns the staged reads of
     those samples, read back.
     """
+    # One name per sample reaches the driver; the read-back prunes to their partitions.
+    written = [r["sample"] for r in lines.select("sample").distinct().collect()]
     # Both outputs come from the same parse; keep it so the lines are parsed once.
     classified = signals.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         reads = signals.cast_position(signals.name_measures(signals.flatten_reads(classified)))
-        sinks.write_staged_reads(reads, staged_path)
-        report_rejects(signals.rejected_lines(classified), rejects_path)
+        sinks.write_staged_reads(reads, staged_path, written)
+        report_rejects(signals.rejected_lines(classified), rejects_path, written)
     finally:
         classified.unpersist()
-    # One name per written sample reaches the driver; the read-back prunes to their partitions.
-    written = [r["sample"] for r in lines.select("sample").distinct().collect()]
     return sinks.read_staged_reads(spark, staged_path).where(F.col("sample").isin(written))
 
 

@@ -1,9 +1,9 @@
 """Model jobs: fit, store, load and apply the site classifier, and evaluate it by gene.
 
 Fitting is an iterative MLlib job over the training rows; only the fitted
-model object reaches the driver.  A session fits each training table once:
-the stored model lives in a fixed folder under the checkpoint root, keyed by
-the tables folder, and is reused by every scoring job of the session.
+model object reaches the driver.  Training jobs always fit on what the tables
+hold now.  Scoring jobs take the folder of a stored model; without one they use
+that of the tables folder under the checkpoint root, and train it if there is none.
 """
 
 from __future__ import annotations
@@ -17,10 +17,7 @@ from pyspark.sql import functions as F
 from sitemod.operators import model as mdl
 from sitemod.plans import features as fplans
 from sitemod.schema import SITE_KEYS
-from sitemod.session import stable_dir
-
-_FITTED: dict[tuple[str, str], PipelineModel] = {}
-_TRAINING: dict[tuple[str, str], DataFrame] = {}
+from sitemod.session import checkpoint_root, stable_dir
 
 
 def model_dir(spark: SparkSession, tables_dir: str, kind: str = "site-model") -> str:
@@ -30,64 +27,49 @@ def model_dir(spark: SparkSession, tables_dir: str, kind: str = "site-model") ->
 
 
 def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The training rows of ``tables_dir``, built once per session and kept for fitting and scoring."""
-    key = (spark.sparkContext.applicationId, tables_dir)
-    if key not in _TRAINING:
-        _TRAINING[key] = fplans.keep(fplans.training_features(spark, tables_dir))
-    return _TRAINING[key]
-
+    """The training rows of ``tables_dir``, written once for fitting and scoring."""
+    checkpoint_root(spark)
+    return fplans.training_features(spark, tables_dir).checkpoint()
 
-def fitted_classifier(spark: SparkSession, tables_dir: str) -> PipelineModel:
-    """The classifier fitted on the training rows of ``tables_dir`` (once per session)."""
-    key = (spark.sparkContext.applicationId, tables_dir)
-    if key not in _FITTED:
-        _FITTED[key] = mdl.train_classifier(training_rows(spark, tables_dir))
-    return _FITTED[key]
 
-
-def _training_scores(model: PipelineModel, spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = training_rows(spark, tables_dir)
+def _training_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return mdl.score(model, rows, keep=SITE_KEYS + ["label"]).select(*SITE_KEYS, "score", "label")
 
 
 def train_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the class-weighted boosted-tree classifier; in-sample score of every training site."""
-    return _training_scores(fitted_classifier(spark, tables_dir), spark, tables_dir)
+    rows = training_rows(spark, tables_dir)
+    return _training_scores(mdl.train_classifier(rows), rows)
 
 
 def save_model(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Fit, write the model folder (replacing an older one), load it back, score the training sites."""
     path = path or model_dir(spark, tables_dir, "saved-model")
-    mdl.save_model(fitted_classifier(spark, tables_dir), path)
-    loaded = mdl.load_model(path)
-    return _training_scores(loaded, spark, tables_dir).select(*SITE_KEYS, "score")
+    rows = training_rows(spark, tables_dir)
+    mdl.save_model(mdl.train_classifier(rows), path)
+    return _training_scores(mdl.load_model(path), rows).select(*SITE_KEYS, "score")
 
 
-def stored_site_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
-    """Load the stored site model of ``tables_dir``, running the training job if there is none."""
-    path = model_dir(spark, tables_dir)
-    try:
-        return mdl.load_model(path)
-    except Exception:
+def stored_site_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> PipelineModel:
+    """The model stored at ``model_path``, or else that of ``tables_dir``, trained if there is none."""
+    path = model_path or model_dir(spark, tables_dir)
+    if not model_path and not mdl.model_exists(spark, path):
         train_site_model(spark, tables_dir)
-        return mdl.load_model(path)
+    return mdl.load_model(path)
 
 
 def load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the model folder written by :func:`save_model` and score every benchmark site."""
     path = model_dir(spark, tables_dir, "saved-model")
-    try:
-        loaded = mdl.load_model(path)
-    except Exception:
+    if not mdl.model_exists(spark, path):
         save_model(spark, tables_dir, path)
-        loaded = mdl.load_model(path)
-    return mdl.score(loaded, fplans.site_model_features(spark, tables_dir), keep=SITE_KEYS)
+    return mdl.score(mdl.load_model(path), fplans.site_model_features(spark, tables_dir), keep=SITE_KEYS)
 
 
 def score_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class-1 probability of every benchmark site from the fitted classifier, no threshold."""
-    return mdl.score(fitted_classifier(spark, tables_dir), fplans.site_model_features(spark, tables_dir),
-                     keep=SITE_KEYS)
+    model = mdl.train_classifier(training_rows(spark, tables_dir))
+    return mdl.score(model, fplans.site_model_features(spark, tables_dir), keep=SITE_KEYS)
 
 
 def train_site_model(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
@@ -99,8 +81,9 @@ def train_site_model(spark: SparkSession, tables_dir: str, path: str | None = No
     each training site's label and its score from the stored model.
     """
     path = path or model_dir(spark, tables_dir)
-    mdl.save_model(fitted_classifier(spark, tables_dir), path)
-    return _training_scores(mdl.load_model(path), spark, tables_dir)
+    rows = training_rows(spark, tables_dir)
+    mdl.save_model(mdl.train_classifier(rows), path)
+    return _training_scores(mdl.load_model(path), rows)
 
 
 def gene_folds(sites: DataFrame, k: int, seed: int = 42) -> DataFrame:

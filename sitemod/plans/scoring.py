@@ -14,7 +14,8 @@ from sitemod.session import work_dir
 from sitemod.sources import signals, sinks, tables
 
 
-def predict_datasets(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+def predict_datasets(spark: SparkSession, tables_dir: str, out_path: str | None = None,
+                     model_path: str | None = None) -> DataFrame:
     """Whole scoring job for the gzipped benchmark datasets, all in one job.
 
     Rejects malformed and bad lines, builds each dataset's scaled model
@@ -25,7 +26,7 @@ def predict_datasets(spark: SparkSession, tables_dir: str, out_path: str | None
     out_path = out_path or work_dir(spark, "dataset-scores")
     parsed = signals.parse_signal_lines(tables.lines_of_samples(spark, tables_dir, format=FORMAT_GZIP), keep=True)
     ingest.report_rejects(parsed.rejects, f"{out_path}/_rejects")
-    model = stored_site_model(spark, tables_dir)
+    model = stored_site_model(spark, tables_dir, model_path)
     scores = fplans.keep(mdl.score(model, fplans.dataset_model_features(parsed.reads), keep=SITE_KEYS))
     sinks.write_scores_csv(scores, f"{out_path}/scores")
     return scores
@@ -44,10 +45,11 @@ def score_reads(model, reads: DataFrame, features_path: str | None = None) -> Da
     return mdl.score(model, features, keep=SITE_KEYS)
 
 
-def score_samples(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+def score_samples(spark: SparkSession, tables_dir: str, out_path: str | None = None,
+                     model_path: str | None = None) -> DataFrame:
     """Whole scoring job for staged samples: one scores CSV folder per sample."""
     out_path = out_path or work_dir(spark, "sample-scores")
-    model = stored_site_model(spark, tables_dir)
+    model = stored_site_model(spark, tables_dir, model_path)
     scores = fplans.keep(score_reads(model, tables.site_reads(spark, tables_dir)))
     sinks.write_scores_csv(scores, f"{out_path}/scores")
     return scores
@@ -61,7 +63,8 @@ def study_reads(spark: SparkSession, tables_dir: str, staged_path: str) -> DataF
     return staged_raw.unionByName(staged)
 
 
-def score_study_end_to_end(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+def score_study_end_to_end(spark: SparkSession, tables_dir: str, out_path: str | None = None,
+                           model_path: str | None = None) -> DataFrame:
     """Score every cell-line sample from raw folders and staged reads in one job.
 
     Raw samples are staged per sample (rejects reported), then all study
@@ -70,7 +73,7 @@ def score_study_end_to_end(spark: SparkSession, tables_dir: str, out_path: str |
     A sample's rows depend only on its own reads.
     """
     out_path = out_path or work_dir(spark, "study")
-    model = stored_site_model(spark, tables_dir)
+    model = stored_site_model(spark, tables_dir, model_path)
     reads = study_reads(spark, tables_dir, f"{out_path}/staged")
     scores = fplans.keep(score_reads(model, reads, features_path=f"{out_path}/features"))
     sinks.write_scores_csv(scores, f"{out_path}/scores")

@@ -45,11 +45,11 @@ MAX_LINE_NO = 1 << (62 - READ_BITS)
 # quoted "NaN" a string, as it is.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
-# A bare NaN token in value position: after '[', ',' or ':' (or at the start)
-# and before ',', ']', '}' (or at the end).
-BARE_NAN = r"(^|[\[,:])(\s*)NaN(?=\s*([,\]}]|$))"
+# What stands before the next NaN outside of strings: other characters, and whole strings.
+BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+"|N(?!aN))*+)NaN'
 
-POSITION_PATTERN = r"^[+-]?[0-9]+$"
+# As it stands in a SQL literal, where each backslash is written twice.
+POSITION_PATTERN = r"\\A[+-]?[0-9]+\\z"
 
 NUMERIC_VARIANT = r"^(VOID|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
@@ -110,7 +110,7 @@ def _variant_reason(norm: str) -> str:
 
 
 def _without_bare_nan(line: Column) -> Column:
-    return F.when(F.instr(line, "NaN") > 0, F.regexp_replace(line, BARE_NAN, "$1$2null")).otherwise(line)
+    return F.when(F.instr(line, "NaN") > 0, F.regexp_replace(line, BARE_NAN, "$1null")).otherwise(line)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -123,7 +123,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     staged = lines.withColumn("_norm", _without_bare_nan(F.col("line"))).withColumn(
         "_typed", F.from_json(F.col("_norm"), SIGNAL_RECORD_TYPE, STRICT_JSON)
     )
-    single_value = F.coalesce(F.expr("json_array_length(concat('[', _norm, ',0]'))") == 2, F.lit(False))
+    # Both lengths are right only if the text neither ends the array early nor holds a second value.
+    single_value = F.coalesce(
+        F.expr("json_array_length(concat('[', _norm, ',0]')) = 2 AND json_array_length(concat('[', _norm, ']')) = 1"),
+        F.lit(False),
+    )
     strict_ok = F.col("_typed").isNotNull() | F.expr("try_parse_json(_norm) IS NOT NULL")
     reason = (
         F.when(~(single_value & strict_ok), F.lit(REASON_INVALID_JSON))
@@ -246,8 +250,8 @@ def read_signal_files(spark: SparkSession, paths: str | list[str], sample: Colum
     scan's row id, is the line's place in its split; ``2 * (split start + that
     place)``, plus one for the split's first line, then increases along the
     file because every line takes at least one byte.  The window is bounded
-    by one split, and its shuffle also spreads the lines of unsplittable
-    gzipped files over the cluster before parsing.
+    by one split; numbered lines are then dealt out by file and line, so that
+    one gzipped file, which is a single split, is parsed by many tasks.
 
     ``sample`` is an expression over ``file_path``; by default the file name
     without its extension.
@@ -264,7 +268,7 @@ def read_signal_files(spark: SparkSession, paths: str | list[str], sample: Colum
     )
     if sample is None:
         sample = F.regexp_extract(F.col("file_path"), r"([^/]+?)(\.json)?(\.gz)?$", 1)
-    return numbered.select(sample.alias("sample"), "file_path", "line_no", "line")
+    return numbered.select(sample.alias("sample"), "file_path", "line_no", "line").repartition("file_path", "line_no")
 
 
 def sample_from_gzip_name(path: Column) -> Column:
