@@ -114,8 +114,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_
         at = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(weights[at])], names=["at", "weight"])
 
-    learned = featured.coalesce(1) if featured.rdd.getNumPartitions() == 1 else featured.repartition(1)
-    table = learned.mapInArrow(learn, "at long, weight double").toPandas()
+    table = featured.repartition(1).mapInArrow(learn, "at long, weight double").toPandas()
     return table["at"].to_numpy(), table["weight"].to_numpy()
 
 
