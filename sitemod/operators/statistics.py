@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitemod.functions.measures import missing_as_null, population_deviation
+from sitemod.operators.distributions import group_medians
 from sitemod.schema import MEASURES, READ_COUNT, SITE_KEYS, STATS
 
 
@@ -65,31 +66,31 @@ def site_statistics(
     return out.select(*keys, *cols)
 
 
+#: Bands of values to one unit, for medians of deep sites: dwell times are small fractions of a second.
+DWELL_BANDS, SIGNAL_BANDS = 10_000, 10
+
+
 def exact_site_medians(reads: DataFrame, measures: Iterable[str] = MEASURES,
                        keys: list[str] = SITE_KEYS) -> DataFrame:
-    """Exact median of each measure at every site, safe for very deep sites.
-
-    Reads are first counted per (site, measure, value), shuffled by the value
-    too, so one deep site is spread over many tasks and repeated values
-    collapse map-side.  The median is then a frequency-weighted percentile
-    over the site's distinct values only: the work per site is bounded by its
-    distinct values, however many reads and map tasks it has.  An even count
-    averages the two middle values; a measure with no value gives null.
+    """Exact median of each measure at every site, however deep the site.
+
+    Equal values are counted map-side and the distinct ones ranked band by
+    band, so neither a site's reads nor its distinct values meet in one task.
+    An even count averages the two middle values; a measure with no value
+    gives null.
     """
     measures = list(measures)
-    # Measures are numbered so the two value-level shuffles hash a small integer, not a name.
+    # Measures are numbered so the value-level shuffle hashes a small integer, not a name.
     entries = F.array(*[
         F.struct(F.lit(i).alias("measure"), missing_as_null(m).alias("value")) for i, m in enumerate(measures)
     ])
-    long = reads.select(*keys, F.inline(entries)).where(F.col("value").isNotNull())
-    counts = long.groupBy(*keys, "measure", "value").agg(F.count(F.lit(1)).alias("n"))
-    per_measure = counts.groupBy(*keys, "measure").agg(
-        F.percentile(F.col("value"), 0.5, F.col("n")).alias("median")
-    )
-    packed = per_measure.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("measure", "median"))).alias("medians")
+    dwell = [i for i, m in enumerate(measures) if m.startswith("dwell")]
+    bands = F.when(F.col("measure").isin(dwell), DWELL_BANDS).otherwise(SIGNAL_BANDS)
+    medians = group_medians(reads.select(*keys, F.inline(entries)), [*keys, "measure"], bands)
+    packed = medians.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("measure") == i, F.col("median"))).alias(f"{m}_median") for i, m in enumerate(measures)]
     )
-    return packed.select(*keys, *[F.col("medians")[i].alias(f"{m}_median") for i, m in enumerate(measures)])
+    return site_keys(reads, keys).join(packed, keys, "left")
 
 
 def site_read_count(reads: DataFrame, keys: list[str] = SITE_KEYS) -> DataFrame:

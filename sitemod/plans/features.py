@@ -8,12 +8,11 @@ Two scalings are offered:
   z-scored within the sample, read count left raw (or scaled on request).
 
 Every site table that feeds both a per-sample aggregate and the rows it
-scales is persisted once, so the reads are scanned and shuffled only once.
+scales is written once, so the reads are scanned and shuffled only once.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +29,7 @@ from sitemod.schema import (
 )
 from sitemod.plans.sql import KEYS, flag_columns, site_stats_select, zscore_sql
 from sitemod.schema import SEQUENCE_FLAGS, STAT_COLUMNS
+from sitemod.session import checkpoint_root
 from sitemod.sources import signals, tables
 
 # Reference SQL over the site_reads view, with the window form of scaling.
@@ -63,8 +63,12 @@ FEATURE_MATRIX_SQL = (
 
 
 def keep(df: DataFrame) -> DataFrame:
-    """Persist a site-level table that two branches of a plan read."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Write a site-level table that two branches of a plan read to the checkpoint folder.
+
+    Nothing stays cached on executors, and a lost one costs no second scan of the reads.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
 
 
 MODEL_SCALED = SHORTLIST_STATS + [READ_COUNT]
@@ -127,19 +131,25 @@ def site_model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dataset_model_features(reads)
 
 
+def labelled_sites(reads: DataFrame, labels: DataFrame) -> DataFrame:
+    """Unscaled shortlist of the reads' labelled sites, with gene_id and label."""
+    return lab.label_sites(feat.shortlist(feat.model_feature_columns(reads)), labels)
+
+
 def labelled_training_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unscaled shortlist of the training sites, with gene_id and label."""
     reads = signals.parse_signal_lines(tables.lines_of_samples(spark, tables_dir, role=ROLE_TRAIN)).reads
-    short = feat.shortlist(feat.model_feature_columns(reads))
-    return lab.label_sites(short, tables.label_info(spark, tables_dir))
+    return labelled_sites(reads, tables.label_info(spark, tables_dir))
 
 
-def scaled_training_rows(sites: DataFrame, fit_on: DataFrame | None = None) -> DataFrame:
+def scaled_training_rows(sites: DataFrame, fit_on: DataFrame | None = None, scale_count: bool = True) -> DataFrame:
     """Scale labelled training sites over ``fit_on`` (default: themselves) and add weights.
 
-    Keeps gene_id, label and weight next to the shortlist.
+    Keeps gene_id, label and weight next to the shortlist. Without ``scale_count``
+    the read count stays raw, as the per-sample features carry it.
     """
-    scaled = scaling.standardize(sites, MODEL_SCALED, cast_double=[READ_COUNT], fit_on=fit_on)
+    columns = MODEL_SCALED if scale_count else SHORTLIST_STATS
+    scaled = scaling.standardize(sites, columns, cast_double=[READ_COUNT], fit_on=fit_on)
     w = lab.positive_weight(sites if fit_on is None else fit_on)
     weighted = scaled.withColumn("weight", F.when(F.col("label") == 1, F.lit(w)).otherwise(F.lit(1.0)))
     return feat.shortlist(weighted, extra=["gene_id", "label", "weight"])

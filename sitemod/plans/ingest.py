@@ -8,12 +8,11 @@ read back.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemod.operators.labels import label_reads
-from sitemod.schema import FORMAT_GZIP, FORMAT_JSON, MEASURES, ROLE_TRAIN
+from sitemod.schema import FORMAT_GZIP, FORMAT_JSON, ROLE_TRAIN
 from sitemod.session import work_dir
 from sitemod.sources import signals, sinks, tables
 
@@ -50,32 +49,26 @@ def reject_bad_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sample: lines, rejects by kind, accepted lines, reads, sites and missing values.
 
-    Lines are counted in one pass over the classified lines; reads and sites
-    in one aggregation of the parsed reads (partial per site, then per
-    sample).  The two per-sample results are joined on sample.
+    Every line is parsed once. What lines hold is summed per site first, so a
+    site continued on later lines counts once, and then per sample.
     """
-    classified = _classified(spark, tables_dir)
-    per_line = classified.groupBy("sample").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(F.col("reason") == signals.REASON_INVALID_JSON).alias("n_invalid_json"),
-        F.count_if(F.col("reason").isin(signals.SHAPE_REASONS)).alias("n_bad_shape"),
-    )
-    reads = signals.cast_position(signals.name_measures(signals.flatten_reads(classified)))
-    missing = sum((F.col(m).isNull().cast("bigint") for m in MEASURES), F.lit(0).cast("bigint"))
-    per_site = reads.groupBy("sample", "transcript_id", "transcript_position", "kmer").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(missing).alias("miss")
+    contents = signals.line_contents(_classified(spark, tables_dir))
+    reason = F.col("reason")
+    per_site = contents.groupBy("sample", "transcript_id", "transcript_position", "kmer").agg(
+        F.count_if("first").alias("n_lines"),
+        F.count_if(F.col("first") & (reason == signals.REASON_INVALID_JSON)).alias("n_invalid_json"),
+        F.count_if(F.col("first") & reason.isin(signals.SHAPE_REASONS)).alias("n_bad_shape"),
+        F.sum("n_reads").alias("n_reads"),
+        F.sum("n_missing").alias("n_missing_values"),
     )
+    lines = ["n_lines", "n_invalid_json", "n_bad_shape"]
     per_sample = per_site.groupBy("sample").agg(
-        F.sum("n").alias("n_reads"), F.count(F.lit(1)).alias("n_sites"), F.sum("miss").alias("n_missing_values")
-    )
-    out = per_line.join(per_sample, "sample", "left")
-    return out.select(
-        "sample", "n_lines", "n_invalid_json", "n_bad_shape",
-        (F.col("n_lines") - F.col("n_invalid_json") - F.col("n_bad_shape")).alias("n_accepted"),
-        F.coalesce("n_reads", F.lit(0)).cast("bigint").alias("n_reads"),
-        F.coalesce("n_sites", F.lit(0)).cast("bigint").alias("n_sites"),
-        F.coalesce("n_missing_values", F.lit(0)).cast("bigint").alias("n_missing_values"),
+        *[F.sum(c).alias(c) for c in lines],
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_reads", "n_missing_values")],
+        F.count("transcript_id").alias("n_sites"),
     )
+    accepted = F.col("n_lines") - F.col("n_invalid_json") - F.col("n_bad_shape")
+    return per_sample.select("sample", *lines, accepted.alias("n_accepted"), "n_reads", "n_sites", "n_missing_values")
 
 
 def report_rejects(rejects: DataFrame, path: str, samples: list[str] | None = None) -> None:
@@ -119,14 +112,10 @@ def stage_lines(spark: SparkSession, lines: DataFrame, staged_path: str, rejects
     """
     # One name per sample reaches the driver; the read-back prunes to their partitions.
     written = [r["sample"] for r in lines.select("sample").distinct().collect()]
-    # Both outputs come from the same parse; keep it so the lines are parsed once.
-    classified = signals.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        reads = signals.cast_position(signals.name_measures(signals.flatten_reads(classified)))
-        sinks.write_staged_reads(reads, staged_path, written)
-        report_rejects(signals.rejected_lines(classified), rejects_path, written)
-    finally:
-        classified.unpersist()
+    # Both outputs come from the same parse.
+    parsed = signals.parse_signal_lines(lines, keep=True)
+    sinks.write_staged_reads(parsed.reads, staged_path, written)
+    report_rejects(parsed.rejects, rejects_path, written)
     return sinks.read_staged_reads(spark, staged_path).where(F.col("sample").isin(written))
 
 

@@ -9,7 +9,11 @@ that of the tables folder under the checkpoint root, and train it if there is no
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +21,7 @@ from pyspark.sql import functions as F
 from sitemod.operators import model as mdl
 from sitemod.plans import features as fplans
 from sitemod.schema import SITE_KEYS
-from sitemod.session import checkpoint_root, stable_dir
+from sitemod.session import checkpoint_root, stable_dir, work_dir
 
 
 def model_dir(spark: SparkSession, tables_dir: str, kind: str = "site-model") -> str:
@@ -102,14 +106,66 @@ def heldout_gene_evaluation(spark: SparkSession, tables_dir: str, k: int = 3) ->
     sites = fplans.keep(gene_folds(fplans.labelled_training_sites(spark, tables_dir), k))
     rows = []
     for fold in range(k):
-        train_part = sites.where(F.col("fold") != fold)
-        test_part = sites.where(F.col("fold") == fold)
-        train_rows = fplans.scaled_training_rows(train_part)
-        test_rows = fplans.scaled_training_rows(test_part, fit_on=train_part)
-        model = mdl.train_classifier(train_rows)
-        scored = mdl.score(model, test_rows, keep=["label", "gene_id"])
-        auc = mdl.area_under_roc(scored)
+        train_rows, test_rows = fold_rows(sites, fold)
+        auc = heldout_area(train_rows, test_rows)
         counts = test_rows.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("gene_id").alias("g")).first()
-        rows.append((fold, train_rows.count(), counts["n"], counts["g"], float(auc)))
+        rows.append((fold, train_rows.count(), counts["n"], counts["g"], auc))
     schema = "fold int, n_train_sites bigint, n_test_sites bigint, n_test_genes bigint, auc double"
     return spark.createDataFrame(rows, schema)
+
+
+def fold_rows(sites: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows of one fold, both scaled over the training part."""
+    train_part = sites.where(F.col("fold") != fold)
+    test_part = sites.where(F.col("fold") == fold)
+    return (
+        fplans.keep(fplans.scaled_training_rows(train_part)),
+        fplans.keep(fplans.scaled_training_rows(test_part, fit_on=train_part)),
+    )
+
+
+def heldout_area(train_rows: DataFrame, test_rows: DataFrame, **settings) -> float:
+    model = mdl.train_classifier(train_rows, **settings)
+    return float(mdl.area_under_roc(mdl.score(model, test_rows, keep=["label"])))
+
+
+#: Settings to choose from; the classifier's own are among them.
+TREE_COUNTS = (10, 30)
+LEARNING_RATES = (0.1, 0.2)
+
+
+def tune_classifier(spark: SparkSession, tables_dir: str, k: int = 3, tree_counts: Sequence[int] = TREE_COUNTS,
+                    learning_rates: Sequence[float] = LEARNING_RATES, depths: Sequence[int] = (mdl.GBT_SETTINGS["maxDepth"],),
+                    parallelism: int = 4, out_path: str | None = None) -> DataFrame:
+    """Choose tree count, depth and learning rate by ROC AUC on held-out genes, then train and store the choice.
+
+    Every setting sees the same folds; those whose training or test sites hold one class are left
+    out. ``parallelism`` fits run at a time. Writes every setting's AUC per fold to
+    ``out_path/folds`` and the model trained on all sites to ``out_path/model``. Of equally good
+    settings the one with fewer, shallower trees and the lower rate is chosen.
+    """
+    out_path = out_path or work_dir(spark, "tuned-model")
+    sites = fplans.keep(gene_folds(fplans.labelled_training_sites(spark, tables_dir), k))
+    all_rows = fplans.keep(fplans.scaled_training_rows(sites))
+    classes = {r["fold"]: (r["pos"], r["neg"]) for r in sites.groupBy("fold").agg(
+        F.count_if("label = 1").alias("pos"), F.count_if("label = 0").alias("neg")).collect()}
+    whole = [sum(c) for c in zip(*classes.values())]
+    usable = [f for f, own in sorted(classes.items()) if min(own) > 0 and all(t > o for t, o in zip(whole, own))]
+    if not usable:
+        raise ValueError("no fold of genes has both classes among its training and its test sites")
+    folds = {fold: fold_rows(sites, fold) for fold in usable}
+    settings = [dict(maxIter=n, maxDepth=d, stepSize=r) for n, d, r in product(tree_counts, depths, learning_rates)]
+    tasks = [(setting, fold) for setting in settings for fold in usable]
+    with ThreadPoolExecutor(parallelism) as pool:
+        areas = list(pool.map(inheritable_thread_target(spark)(lambda t: heldout_area(*folds[t[1]], **t[0])), tasks))
+    schema = "tree_count int, max_depth int, learning_rate double, fold int, auc double"
+    per_fold = [(*setting.values(), fold, auc) for (setting, fold), auc in zip(tasks, areas)]
+    spark.createDataFrame(per_fold, schema).write.parquet(f"{out_path}/folds")
+    means = [sum(areas[i * len(usable):(i + 1) * len(usable)]) / len(usable) for i in range(len(settings))]
+    best = means.index(max(means))
+    mdl.save_model(mdl.train_classifier(all_rows, **settings[best]), f"{out_path}/model")
+    rows = [
+        (*setting.values(), means[i], min(areas[i * len(usable):(i + 1) * len(usable)]), i == best)
+        for i, setting in enumerate(settings)
+    ]
+    return spark.createDataFrame(rows, "tree_count int, max_depth int, learning_rate double, mean_auc double, min_auc double, chosen boolean")

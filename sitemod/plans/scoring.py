@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +25,14 @@ def predict_datasets(spark: SparkSession, tables_dir: str, out_path: str | None
     by transcript, numeric position, kmer).  Returns the scores.
     """
     out_path = out_path or work_dir(spark, "dataset-scores")
-    parsed = signals.parse_signal_lines(tables.lines_of_samples(spark, tables_dir, format=FORMAT_GZIP), keep=True)
-    ingest.report_rejects(parsed.rejects, f"{out_path}/_rejects")
     model = stored_site_model(spark, tables_dir, model_path)
+    return predict_lines(tables.lines_of_samples(spark, tables_dir, format=FORMAT_GZIP), model, out_path)
+
+
+def predict_lines(lines: DataFrame, model: PipelineModel, out_path: str) -> DataFrame:
+    """Score the signal lines of datasets, writing scores and rejected lines under ``out_path``."""
+    parsed = signals.parse_signal_lines(lines, keep=True)
+    ingest.report_rejects(parsed.rejects, f"{out_path}/_rejects")
     scores = fplans.keep(mdl.score(model, fplans.dataset_model_features(parsed.reads), keep=SITE_KEYS))
     sinks.write_scores_csv(scores, f"{out_path}/scores")
     return scores

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from sitemod.operators import features as feat
-from sitemod.operators.statistics import approx_site_medians, site_keys, site_read_count, site_statistics
+from sitemod.operators.statistics import (
+    approx_site_medians,
+    exact_site_medians,
+    site_keys,
+    site_read_count,
+    site_statistics,
+)
 from sitemod.schema import (
     MEASURES,
     READ_COUNT,
@@ -66,6 +72,11 @@ def site_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _one_stat(spark, tables_dir, "median")
 
 
+def exact_deep_site_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same medians by ranking values in bands, for tables where one site may hold most reads."""
+    return exact_site_medians(tables.site_reads(spark, tables_dir))
+
+
 def site_min(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _one_stat(spark, tables_dir, "min")
 

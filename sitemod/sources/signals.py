@@ -20,11 +20,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitemod.schema import MEASURES, SIGNAL_RECORD_TYPE
+from sitemod.session import checkpoint_root
 
 REASON_INVALID_JSON = "invalid_json"
 REASON_BAD_SHAPE = "bad_shape"
@@ -36,9 +36,11 @@ SHAPE_REASONS = [REASON_BAD_SHAPE, REASON_BAD_POSITION, REASON_NON_NUMERIC, REAS
 MAX_READ_VALUES = 9
 
 # read_idx = line_no * 2^READ_BITS + the read's place in its line, so reads
-# order by file position without any shuffle.
-READ_BITS = 20
-MAX_LINE_NO = 1 << (62 - READ_BITS)
+# order by file position without any shuffle. A text holds less than 2^31
+# bytes and a read takes at least two of them and a comma, so no line has
+# 2^30 reads; the other 33 bits number the lines of a file.
+READ_BITS = 30
+MAX_LINE_NO = 1 << (63 - READ_BITS)
 
 # Strict Jackson settings for the typed parse.  Bare NaN is rewritten to null
 # before parsing, so non-numeric numbers can stay disallowed; that makes a
@@ -168,12 +170,10 @@ _FLAT_READS = (
 
 def _read_index(line_no: Column, ordinal: Column) -> Column:
     """File-order index of a read: the line number, then the read's place in its line."""
-    packed = line_no * F.lit(1 << READ_BITS) + ordinal
-    too_big = (ordinal >= (1 << READ_BITS)) | (line_no >= MAX_LINE_NO) | (line_no < 0)
     return F.when(
-        too_big,
-        F.raise_error(F.lit(f"line_no or reads per line out of range for read_idx packing ({READ_BITS} bits)")),
-    ).otherwise(packed)
+        (line_no >= MAX_LINE_NO) | (line_no < 0),
+        F.raise_error(F.lit(f"line_no must count lines from 0 to {MAX_LINE_NO - 1}")),
+    ).otherwise(line_no * F.lit(1 << READ_BITS) + ordinal)
 
 
 def flatten_reads(classified: DataFrame) -> DataFrame:
@@ -218,6 +218,24 @@ def cast_position(named: DataFrame) -> DataFrame:
     )
 
 
+def line_contents(classified: DataFrame) -> DataFrame:
+    """What each line holds: one row per site of a line, with its reads and missing values.
+
+    Columns: sample, reason, ``first`` (true on one row of each line), the site
+    key (null for a line without reads), n_reads and n_missing.
+    """
+    known = "aggregate(k.value, 0L, (n, r) -> n + size(filter(r, x -> x IS NOT NULL)))"
+    sites = (
+        "filter(flatten(transform(map_entries(record), t -> flatten(transform(map_entries(t.value), p -> "
+        "transform(map_entries(p.value), k -> named_struct('transcript_id', t.key, "
+        "'transcript_position', try_cast(p.key AS BIGINT), 'kmer', k.key, 'n_reads', size(k.value), "
+        f"'n_missing', {MAX_READ_VALUES}L * size(k.value) - {known})))))), s -> s.n_reads > 0)"
+    )
+    return classified.select("sample", "reason", F.posexplode_outer(F.expr(sites)).alias("_at", "_site")).select(
+        "sample", "reason", (F.coalesce("_at", F.lit(0)) == 0).alias("first"), "_site.*"
+    )
+
+
 class ParsedSignals(NamedTuple):
     """Result of parsing signal lines: typed reads and the rejected lines."""
 
@@ -228,12 +246,14 @@ class ParsedSignals(NamedTuple):
 def parse_signal_lines(lines: DataFrame, keep: bool = False) -> ParsedSignals:
     """Lines (sample, file_path, line_no, line) -> typed reads and rejected lines.
 
-    With ``keep`` the classified lines are persisted, so a job that writes both
-    the reads and the rejects parses every line once.
+    With ``keep`` the classified lines are written to the checkpoint folder, so
+    a job that uses both the reads and the rejects parses every line once.
     """
     classified = classify_lines(lines)
     if keep:
-        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+        checkpoint_root(lines.sparkSession)
+        # The text of an accepted line has served its purpose.
+        classified = classified.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).checkpoint()
     reads = cast_position(name_measures(flatten_reads(classified)))
     return ParsedSignals(reads, rejected_lines(classified))
 
@@ -245,30 +265,34 @@ def read_signal_files(spark: SparkSession, paths: str | list[str], sample: Colum
     ``signal_lines`` table, so the same parser handles both.  The reader is the
     text source; it never infers a schema.
 
-    ``line_no`` follows file order however the files are split.  Within a split
-    the scan keeps row order, so a row number over the split, ordered by the
-    scan's row id, is the line's place in its split; ``2 * (split start + that
-    place)``, plus one for the split's first line, then increases along the
-    file because every line takes at least one byte.  The window is bounded
-    by one split; numbered lines are then dealt out by file and line, so that
-    one gzipped file, which is a single split, is parsed by many tasks.
+    ``line_no`` counts a sample's lines from 0, through all its files in the
+    order of their names, however the files are split: a line's place in its
+    split, where the scan keeps row order, plus the lines of all splits before
+    it.  That takes a count of the lines first and a window bounded by one
+    split; the table of counts has one row per split.  Numbered lines are then
+    dealt out by file and line, so that one gzipped file, which is a single
+    split, is parsed by many tasks.
 
     ``sample`` is an expression over ``file_path``; by default the file name
     without its extension.
     """
+    if sample is None:
+        sample = F.regexp_extract(F.col("file_path"), r"([^/]+?)(\.json)?(\.gz)?$", 1)
     raw = spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_scan_row"),
         F.col("value").alias("line"),
     )
-    k = F.row_number().over(Window.partitionBy("file_path", "_split").orderBy("_scan_row")) - 1
-    numbered = raw.withColumn("_k", k).withColumn(
-        "line_no", (F.col("_split") + F.col("_k")) * 2 + F.when(F.col("_k") == 0, 1).otherwise(0)
-    )
-    if sample is None:
-        sample = F.regexp_extract(F.col("file_path"), r"([^/]+?)(\.json)?(\.gz)?$", 1)
-    return numbered.select(sample.alias("sample"), "file_path", "line_no", "line").repartition("file_path", "line_no")
+    place = F.row_number().over(Window.partitionBy("file_path", "_split").orderBy("_scan_row")) - 1
+    before = Window.partitionBy("sample").orderBy("file_path", "_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = raw.groupBy("file_path", "_split").agg(F.count(F.lit(1)).alias("_n")).select(
+        sample.alias("sample"), "file_path", "_split", "_n"
+    ).withColumn("_first", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    numbered = raw.withColumn("_place", place).join(splits, ["file_path", "_split"])
+    return numbered.select(
+        "sample", "file_path", (F.col("_first") + F.col("_place")).alias("line_no"), "line"
+    ).repartition("file_path", "line_no")
 
 
 def sample_from_gzip_name(path: Column) -> Column:
