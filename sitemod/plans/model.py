@@ -148,7 +148,7 @@ def tune_classifier(spark: SparkSession, tables_dir: str, k: int = 3, tree_count
     sites = fplans.keep(gene_folds(fplans.labelled_training_sites(spark, tables_dir), k))
     all_rows = fplans.keep(fplans.scaled_training_rows(sites))
     classes = {r["fold"]: (r["pos"], r["neg"]) for r in sites.groupBy("fold").agg(
-        F.count_if("label = 1").alias("pos"), F.count_if("label = 0").alias("neg")).collect()}
+        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")).collect()}
     whole = [sum(c) for c in zip(*classes.values())]
     usable = [f for f, own in sorted(classes.items()) if min(own) > 0 and all(t > o for t, o in zip(whole, own))]
     if not usable:
