@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemod.schema import MODEL_INPUTS
+from sitemod.session import path_exists
 
 GBT_SETTINGS = {
     "lossType": "logistic",
@@ -80,8 +81,7 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 def model_exists(spark: SparkSession, path: str) -> bool:
     """Whether anything is stored at ``path``; any other problem with a model shows when it is loaded."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+    return path_exists(spark, path)
 
 
 def load_model(path: str) -> PipelineModel:

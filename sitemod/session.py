@@ -42,6 +42,12 @@ def stable_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/sitemod/{label}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on whatever storage the path names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def build_session(app_name: str = "sitemod", master: str | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from sitemod.operators import features as feat
+from sitemod.operators import model as mdl
+from sitemod.plans.features import sample_model_features, training_features
+from sitemod.schema import SITE_KEYS
 from sitemod.sources import signals, tables
 from sitemod.streaming import features as stream_features
 from sitemod.streaming import ingest as stream_ingest
+from sitemod.streaming import scoring
 from tests.helpers import multiset, same_rows
 
 
@@ -40,3 +44,31 @@ def test_site_feature_stream_equals_batch(spark, sf001, scratch):
     got = stream_features.current_site_features(spark, f"{scratch}/out")
     expected = feat.site_features_map(feat.site_feature_columns(tables.site_reads(spark, sf001)))
     assert same_rows(got.collect(), expected.collect())
+
+
+def test_late_announcements_and_late_reads_are_scored(spark, sf001, scratch):
+    reads = tables.site_reads(spark, sf001, normalize=False)
+    names = sorted(r["sample"] for r in reads.select("sample").distinct().collect())[:2]
+    counts = reads.where(F.col("sample").isin(names)).groupBy("sample").agg(F.count("*").alias("n_reads"))
+    parity = F.pmod(F.xxhash64(*reads.columns), F.lit(2))
+    rows = training_features(spark, sf001)
+    model = mdl.train_classifier(rows, maxIter=2, minInstancesPerNode=2)
+    paths = [f"{scratch}/{name}" for name in ("reads", "manifest", "staged", "scores", "checkpoint")]
+
+    def arrive(name, new_reads=None, announced=None):
+        if new_reads is not None:
+            new_reads.coalesce(1).write.parquet(f"{paths[0]}/{name}")
+        if announced is not None:
+            announced.coalesce(1).write.mode("append").parquet(paths[1])
+        scoring.start_sample_scoring(spark, model, *paths).awaitTermination()
+        return {r["sample"]: r["n"] for r in scoring.read_scores(spark, paths[3]).groupBy("sample").agg(F.count("*").alias("n")).collect()}
+
+    # The first sample is complete; the second comes with half its reads, and is not announced.
+    both = reads.where((F.col("sample") == names[0]) | ((F.col("sample") == names[1]) & (parity == 0)))
+    assert set(arrive("a", both, counts.where(F.col("sample") == names[0]))) == {names[0]}
+    half = both.where(F.col("sample") == names[1])
+    early = half.groupBy("sample").agg(F.count("*").alias("n_reads"))
+    assert arrive("b", announced=early)[names[1]] == half.select("transcript_id", "transcript_position", "kmer").distinct().count()
+    arrive("c", reads.where((F.col("sample") == names[1]) & (parity == 1)))
+    expected = mdl.score(model, sample_model_features(tables.site_reads(spark, sf001).where(F.col("sample").isin(names))), keep=SITE_KEYS)
+    assert same_rows(scoring.read_scores(spark, paths[3]).collect(), expected.collect())
