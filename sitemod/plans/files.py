@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,9 +39,11 @@ def featurize_folders(spark: SparkSession, root: str, out_path: str) -> DataFram
     ``out_path/_rejects``. Running again replaces the rows of every sample found, also of one
     that now yields none.
     """
-    lines = signals.read_signal_files(spark, f"{root.rstrip('/')}/data/*/*.json", signals.sample_from_folder(F.col("file_path")))
-    found = [r["sample"] for r in lines.select("sample").distinct().collect()]
-    reads = ingest.stage_lines(spark, lines, f"{out_path}/reads", f"{out_path}/_rejects")
+    paths = f"{root.rstrip('/')}/data/*/*.json"
+    # From the listing of the files, so that a sample whose files are empty is found too.
+    found = sorted({unquote(path.split("/")[-2]) for path in spark.read.text(paths).inputFiles()})
+    lines = signals.read_signal_files(spark, paths, signals.sample_from_folder(F.col("file_path")))
+    reads = ingest.stage_lines(spark, lines, f"{out_path}/reads", f"{out_path}/_rejects", found)
     features = fplans.keep(fplans.sample_model_features(reads))
     sinks.write_by_sample(features, f"{out_path}/features", samples=found)
     return scoring.read_features(spark, f"{out_path}/features", features).where(F.col("sample").isin(found))

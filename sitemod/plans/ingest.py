@@ -103,15 +103,16 @@ def ingest_labelled_reads(spark: SparkSession, tables_dir: str, rejects_path: st
     return label_reads(parsed.reads, tables.label_info(spark, tables_dir))
 
 
-def stage_lines(spark: SparkSession, lines: DataFrame, staged_path: str, rejects_path: str) -> DataFrame:
+def stage_lines(spark: SparkSession, lines: DataFrame, staged_path: str, rejects_path: str,
+                samples: list[str] | None = None) -> DataFrame:
     """Parse signal lines and stage their reads, one partition per sample.
 
-    Only the samples present in ``lines`` are replaced in ``staged_path``; the
+    Only ``samples`` (default: those present in ``lines``) are replaced in ``staged_path``; the
     rejects go to ``rejects_path`` the same way.  Returns the staged reads of
     those samples, read back.
     """
     # One name per sample reaches the driver; the read-back prunes to their partitions.
-    written = [r["sample"] for r in lines.select("sample").distinct().collect()]
+    written = samples or [r["sample"] for r in lines.select("sample").distinct().collect()]
     # Both outputs come from the same parse.
     parsed = signals.parse_signal_lines(lines, keep=True)
     sinks.write_staged_reads(parsed.reads, staged_path, written)

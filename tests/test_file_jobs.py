@@ -48,12 +48,13 @@ def test_cutting_a_sample_into_files_changes_nothing(spark, scratch):
     assert [(r["line"], r["reason"], os.path.basename(r["file_path"])) for r in rejects] == [("{broken", "invalid_json", "data-03.json")]
 
 
-def test_a_sample_without_reads_loses_its_old_rows(spark, scratch):
+@pytest.mark.parametrize("rest", [["{}"], []])
+def test_a_sample_without_reads_loses_its_old_rows(spark, scratch, rest):
     for sample in ("S_1", "S_2"):
         _write(f"{scratch}/data/{sample}/data.json", _lines(3, 20))
     assert files.featurize_folders(spark, scratch, f"{scratch}/out").count() == 40
-    _write(f"{scratch}/data/S_1/data.json", ["{}"])
-    spark.catalog.clearCache()
+    with open(f"{scratch}/data/S_1/data.json", "w") as out:
+        out.writelines(rest)
     got = files.featurize_folders(spark, scratch, f"{scratch}/out")
     assert [r["sample"] for r in got.select("sample").distinct().collect()] == ["S_2"]
 
