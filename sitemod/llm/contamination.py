@@ -2,6 +2,8 @@
 
 The items' words, normalised, are cut into windows of ten. One Aho-Corasick automaton of all
 windows reads each normalised text once; what it finds is mapped back to the original text.
+The automaton reads words, each as a number, which takes about a quarter of the memory that
+one of characters would need.
 """
 
 from __future__ import annotations
@@ -9,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -21,8 +24,9 @@ from sitemod.llm.ragged import annotate
 from sitemod.session import checkpoint_root
 
 WINDOW_WORDS = 10
-#: Items are taken in blocks of so many bytes of text, each with an automaton of its own.
-BLOCK_BYTES = 32 << 20
+#: Items are taken in blocks of so many characters, each with an automaton of its own. That takes
+#: about 100 bytes of memory a character in every task.
+BLOCK_CHARS = 4 << 20
 
 #: Letters in lower case, other ASCII characters than letters and digits as spaces; the rest stays.
 NORMAL = bytes(
@@ -35,33 +39,32 @@ def _normal_words(text: bytes) -> list[bytes]:
     return text.translate(NORMAL).split()
 
 
-def item_windows(items: list[tuple[str | None, str | None]]) -> dict[str, list[str]]:
-    """For every window of the items, as the automaton reads it, the ids of the items that have it."""
-    found: dict[str, set[str]] = defaultdict(set)
+def item_windows(items: list[tuple[str | None, str | None]]) -> tuple[dict[bytes, int], dict[tuple[int, ...], list[str]]]:
+    """A number for each word of the items, and for every window of numbers the ids of the items that have it."""
+    numbers: dict[bytes, int] = {}
+    found: dict[tuple[int, ...], set[str]] = defaultdict(set)
     for item, text in items:
-        words = _normal_words((text or "").encode())
+        words = [numbers.setdefault(word, len(numbers) + 1) for word in _normal_words((text or "").encode())]
         for i in range(max(min(len(words), 1), len(words) - WINDOW_WORDS + 1)):
-            window = b" %b " % b" ".join(words[i : i + WINDOW_WORDS])
-            found[window.decode("latin-1")].update([] if item is None else [item])
-    return {window: sorted(ids) for window, ids in found.items()}
+            found[tuple(words[i : i + WINDOW_WORDS])].update([] if item is None else [item])
+    return numbers, {window: sorted(ids) for window, ids in found.items()}
 
 
 class PassageFinder:
     """Finds the windows in texts. The automaton is built once in each task, from the broadcast windows."""
 
     def __init__(self, windows: Broadcast):
-        self.windows, self.automaton = windows, None
+        self.windows, self.numbers, self.automaton = windows, {}, None
 
     def _find(self, text: bytes) -> tuple[int, list[dict[str, int]] | None, list[str] | None]:
         words = _normal_words(text)
-        normal = b" %b " % b" ".join(words)
-        found = [(end + 1 - size, end, ids) for end, (size, ids) in self.automaton.iter(normal.decode("latin-1"))]
+        # Words that no item has are all 0, which is in no window.
+        found = list(self.automaton.iter(tuple(map(self.numbers.get, words, repeat(0)))))
         if not found:
             return len(words), None, None
-        gaps = np.flatnonzero(np.frombuffer(normal, dtype=np.uint8) == 32)
         change = np.zeros(len(words) + 1, dtype=np.int64)
-        np.add.at(change, np.searchsorted(gaps, [start for start, _, _ in found]), 1)
-        np.subtract.at(change, np.searchsorted(gaps, [end for _, end, _ in found]), 1)
+        np.add.at(change, [last + 1 - size for last, (size, _) in found], 1)
+        np.subtract.at(change, [last + 1 for last, _ in found], 1)
         hit = np.concatenate([[0], np.cumsum(change[:-1]) > 0, [0]]).astype(np.int8)
         firsts, lasts = np.flatnonzero(np.diff(hit) == 1), np.flatnonzero(np.diff(hit) == -1)
         places = [m.span() for m in WORD.finditer(text.decode())]
@@ -69,12 +72,13 @@ class PassageFinder:
             {"first_word": a, "end_word": b, "start": places[a][0], "end": places[b - 1][1]}
             for a, b in zip(firsts.tolist(), lasts.tolist())
         ]
-        return len(words), passages, list({item for _, _, ids in found for item in ids})
+        return len(words), passages, list({item for _, (_, ids) in found for item in ids})
 
     def __call__(self, column: pa.Array) -> list[pa.Array]:
         if self.automaton is None:
-            self.automaton = ahocorasick.Automaton()
-            for window, ids in self.windows.value.items():
+            self.numbers, windows = self.windows.value
+            self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+            for window, ids in windows.items():
                 self.automaton.add_word(window, (len(window), ids))
             self.automaton.make_automaton()
         rows = [self._find(text or b"") for text in column.cast(pa.large_binary()).to_pylist()]
@@ -89,7 +93,7 @@ def _blocks(items: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[st
     for item, words in items.select(F.col(item_id).cast("string"), text).where(F.col(text) != "").toLocalIterator():
         block.append((item, words))
         size += len(words)
-        if size >= BLOCK_BYTES:
+        if size >= BLOCK_CHARS:
             yield block
             block, size = [], 0
     if block:
@@ -108,7 +112,7 @@ def find_contamination(
     texts have no words. Items that repeat an id count once; passages of an item without an id
     are found, but not listed under ``items``. Without items, nothing is found.
 
-    Items over ``BLOCK_BYTES`` are searched in several passes, with a checkpoint between them.
+    Items over ``BLOCK_CHARS`` are searched in several passes, with a checkpoint between them.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
