@@ -22,8 +22,8 @@ from sitemod.session import checkpoint_root
 
 #: A class of tokens counts as template from so many different pages on.
 MIN_PAGES = 10
-#: Template tables of more hosts than this are joined, not broadcast.
-BROADCAST_HOSTS = 100_000
+#: Templates of more tokens than this, over all hosts, are joined, not broadcast.
+BROADCAST_TOKENS = 1_000_000
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<[!?][^>]*>""", re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -159,7 +159,7 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url: str = "
     host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     pages = pages.select(F.col(id_column).alias("id"), F.col(url).alias("url"), host.alias("host"), F.col(page).alias("html"))
     templates = host_templates(pages).checkpoint()
-    few = templates.count() <= BROADCAST_HOSTS
+    few = (templates.agg(F.sum(F.size("template") + 1)).first()[0] or 0) <= BROADCAST_TOKENS
     read = annotate(pages, "html", "blocks array<struct<token:long,text:string>>", _read_blocks, keep=["id", "url", "host"])
     filled = F.filter("blocks", lambda block: F.col("template").isNull() | ~F.array_contains("template", block["token"]))
     text = F.array_join(F.transform(filled, lambda block: block["text"]), "\n")
