@@ -35,6 +35,8 @@ HASHES = BANDS * BAND_ROWS
 #: average with a deviation of 6.2; the bound lies four deviations above.
 DIGEST_LONGS = HASHES // 16
 MAX_DIFFERING = 70
+#: A bitmap of ids has two to this power bits, in a million rows at most.
+BITMAP_BITS = 26
 
 
 @cache
@@ -123,11 +125,24 @@ def _differing(a: str, b: str) -> Column:
     return total
 
 
+def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add ``marked``: true for all documents whose id is among ``ids``, and for few others.
+
+    The ids are held as a bitmap of fixed size, so it can go to the documents however many there
+    are. What isn't marked need not be shuffled, with its text, to a join with the ids.
+    """
+    bit = F.xxhash64("id").bitwiseAND((1 << BITMAP_BITS) - 1)
+    word, mask = F.shiftright(bit, 6), F.expr("shiftleft(1L, cast(xxhash64(id) & 63 as int))")
+    bitmap = ids.where("id is not null").groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    joined = docs.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
+    return joined.withColumn("marked", F.coalesce(F.col("bits").bitwiseAND(mask) != 0, F.lit(False))).drop("word", "bits")
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     pairs = pairs.checkpoint()
-    ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = docs.join(ends, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
+    ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().checkpoint()
+    texts = _marked(docs, ends).where("marked").join(ends, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
     sets = annotate(texts, "text", "shingles array<long>", _sets, keep=["id"]).checkpoint()
     shared = F.size(F.array_intersect("x", "y"))
     return (
@@ -208,5 +223,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without those that repeat another one: of each group, the smallest id stays."""
-    dropped = near_duplicate_groups(docs, id_column, text).where("not kept").select(id_column).distinct()
-    return docs.join(dropped, id_column, "left_anti").select(docs.columns)
+    dropped = near_duplicate_groups(docs, id_column, text).where("not kept").select(F.col(id_column).alias("id")).distinct().checkpoint()
+    whole = _marked(docs.select(F.col(id_column).alias("id"), F.struct("*").alias("row")), dropped)
+    kept = whole.where("not marked").union(whole.where("marked").join(dropped, "id", "left_anti").select(whole.columns))
+    return kept.select("row.*")
