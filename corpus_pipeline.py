@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemod.llm.contamination import find_contamination
-from sitemod.llm.mixing import mix_documents
+from sitemod.llm.mixing import KEPT_SHARE, mix_documents
 from sitemod.llm.near_duplicates import drop_near_duplicates
 from sitemod.llm.sharding import add_shards
 from sitemod.llm.toxicity import THRESHOLD, add_toxicity, is_held_out, train_toxicity
@@ -39,7 +39,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def draw_mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Draw documents so that small sources and languages get more weight."""
-    return mix_documents(docs).where("drawn").select(docs.columns)
+    return mix_documents(docs, kept_share=KEPT_SHARE).where("drawn").select(docs.columns)
 
 
 def assign_to_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -3,6 +3,9 @@
 Documents are summed up to cells, one for each combination of the columns to balance. The
 cells' token weights are scaled to the target of each column in turn, until all hold. A
 document is then kept with the probability of its cell.
+
+Shares say nothing of the amount. With a stated share of tokens to keep, no cell can weigh more
+than it has: scarce ones stay whole, and the others make up for what they lack.
 """
 
 from __future__ import annotations
@@ -12,20 +15,26 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitemod.session import checkpoint_root
+from sitemod.session import checkpoint_root, work_dir
 
 #: Cell tables of more rows than this are joined, not broadcast; smaller ones fit one partition.
 BROADCAST_CELLS = 100_000
 TOLERANCE = 1e-3
 MAX_SWEEPS = 50
+#: Share of all tokens that a corpus mixture keeps.
+KEPT_SHARE = 0.7
 
 
 def _compact(cells: DataFrame) -> DataFrame:
-    """The cells from the checkpoint folder, in as many partitions as their number needs.
+    """The cells from a file in the checkpoint folder, in as many partitions as their number needs.
 
-    A table of one partition is summed and joined without any shuffle.
+    A table of one partition is summed and joined without any shuffle. A file has its true size,
+    while ``checkpoint`` hands on the estimated one, which every join multiplies: after some ten
+    sweeps, that number alone fills the memory.
     """
-    cells = cells.checkpoint()
+    path = work_dir(cells.sparkSession, "cells")
+    cells.write.parquet(path)
+    cells = cells.sparkSession.read.schema(cells.schema).parquet(path)
     return cells.coalesce(1 + cells.count() // BROADCAST_CELLS)
 
 
@@ -57,25 +66,51 @@ def token_cells(docs: DataFrame, columns: dict[str, Column], tokens: Column) ->
     return _compact(cells.groupBy(*columns).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"))
 
 
-def fit_weights(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
+def _filling_scale(values: DataFrame, wanted: str, total: float) -> float:
+    """The factor at which the wanted amounts add up to the total, each held to its ``room``.
+
+    If there is less room than the total, all of it is filled. Every step takes the values that
+    are full at the factor before it as such, so the factor only grows until it is right.
+    """
+    scale = 0.0
+    while True:
+        full = F.col(wanted) * F.lit(scale) >= F.col("room")
+        held, free = values.agg(F.sum(F.when(full, F.col("room"))), F.sum(F.when(~full, F.col(wanted)))).first()
+        larger = (total - (held or 0.0)) / free if free else scale
+        if larger <= scale * (1 + 1e-9):
+            return scale
+        scale = larger
+
+
+def fit_weights(cells: DataFrame, targets: dict[str, DataFrame], kept_share: float | None = None) -> DataFrame:
     """Add ``weight`` to the cells: tokens as near to the given ones as the targets allow.
 
     Each target has the column's values and a ``share``, which need not add up to 1. Values
     without a target get weight 0, and targets without documents are left out. If the targets
     contradict each other, the last of ``MAX_SWEEPS`` sweeps counts.
+
+    With a ``kept_share`` of all tokens, weights are shares of that amount, and no cell gets more
+    than its tokens. A value with too few tokens for its target then aims at all it has, and the
+    other values of the column share the rest in proportion.
     """
     kept = reduce(lambda a, c: a.join(targets[c].where("share > 0").select(c), c, "left_semi"), targets, cells)
-    fitted = _compact(kept.withColumn("weight", F.col("tokens").cast("double")))
+    total = float(cells.agg(F.sum("tokens")).first()[0] or 1)
+    room = F.lit(float("inf")) if kept_share is None else F.col("tokens") / F.lit(kept_share * total)
+    fitted = _compact(kept.withColumns({"room": room, "weight": F.col("tokens") / F.lit(total)}))
     goals = {}
     for column, target in targets.items():
-        there = target.where("share > 0").join(fitted.select(column).distinct(), column, "left_semi")
-        total = there.agg(F.sum("share")).first()[0] or 1.0
-        goals[column] = _compact(there.select(column, (F.col("share") / F.lit(total)).alias("share")))
+        there = _compact(target.where("share > 0").join(fitted.groupBy(column).agg(F.sum("room").alias("room")), column))
+        scale = _filling_scale(there, "share", 1.0)
+        goals[column] = _compact(there.select(column, F.least(F.col("share") * F.lit(scale), "room").alias("share")))
     for _ in range(MAX_SWEEPS):
         off = []
         for column, goal in goals.items():
-            now = fitted.groupBy(column).agg(F.sum("weight").alias("now")).join(goal, column)
-            factors = now.select(column, (F.col("share") / F.col("now")).alias("factor"), (F.col("now") - F.col("share")).alias(f"off_{column}"))
+            free = F.when(F.col("weight") < F.col("room"), F.col("weight"))
+            now = fitted.groupBy(column).agg(F.sum(F.least("weight", "room")).alias("now"), F.sum(free).alias("free")).join(goal, column)
+            # Full cells can't grow, so the others of the value take on all that it lacks.
+            lacks = F.col("share") - F.col("now")
+            factor = F.when(lacks <= 0, F.col("share") / F.col("now")).otherwise(F.coalesce(1 + lacks / F.col("free"), F.lit(1.0)))
+            factors = now.select(column, factor.alias("factor"), (-lacks).alias(f"off_{column}"))
             fitted = fitted.join(factors, column).withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
             off.append(f"off_{column}")
         fitted = _compact(fitted)
@@ -83,19 +118,25 @@ def fit_weights(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
         fitted = fitted.drop(*off)
         if worst is None or worst < TOLERANCE:
             break
-    return cells.join(fitted.drop("tokens"), list(targets), "left").fillna(0.0, ["weight"])
+    fitted = fitted.select(*targets, F.least("weight", "room").alias("weight"))
+    return cells.join(fitted, list(targets), "left").fillna(0.0, ["weight"])
 
 
-def add_keep_probability(docs: DataFrame, columns: dict[str, Column], weighted: DataFrame) -> DataFrame:
+def add_keep_probability(docs: DataFrame, columns: dict[str, Column], weighted: DataFrame, kept_share: float | None = None) -> DataFrame:
     """Add ``keep_probability`` to documents, from the weights of their cells.
 
-    It is 1 for the cell that has to grow most, and lower for others in proportion, so that the
-    expected tokens of the kept documents have the target shares. Documents without tokens
-    have no part in the shares, and get 1.
+    With a ``kept_share``, the expected tokens of the kept documents are that share of all, and
+    cells that would need more than they have get 1. Without one, the probability is 1 for the
+    cell that has to grow most, and lower for others in proportion: that meets the target shares
+    exactly, but a single scarce cell can leave few documents. Documents without tokens have no
+    part in the shares, and get 1.
     """
-    ratio = weighted.select(*columns, (F.col("weight") / F.col("tokens")).alias("ratio")).checkpoint()
-    most, n = ratio.agg(F.max("ratio"), F.count("*")).first()
-    ratio = ratio.select(*[F.col(c).alias(f"__{c}") for c in columns], (F.col("ratio") / F.lit(most or 1.0)).alias("__ratio"))
+    cells = _compact(weighted.select(*columns, "weight", F.col("tokens").cast("double").alias("room")))
+    most, total, n = cells.agg(F.max(F.col("weight") / F.col("room")), F.sum("room"), F.count("*")).first()
+    if kept_share is not None and total:
+        most = 1 / _filling_scale(cells, "weight", kept_share * total)
+    probability = F.least(F.col("weight") / F.col("room") / F.lit(most or 1.0), F.lit(1.0))
+    ratio = cells.select(*[F.col(c).alias(f"__{c}") for c in columns], probability.alias("__ratio"))
     same = [F.coalesce(c.cast("string"), F.lit("")) == F.col(f"__{n}") for n, c in columns.items()]
     joined = docs.join(F.broadcast(ratio) if n <= BROADCAST_CELLS else ratio, reduce(lambda a, b: a & b, same), "left")
     return joined.withColumn("keep_probability", F.coalesce("__ratio", F.lit(1.0))).drop("__ratio", *[f"__{c}" for c in columns])
@@ -106,11 +147,12 @@ def is_drawn(probability: str, *key: str, seed: int = 6) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) / F.lit(float(1 << 53)) < F.col(probability)
 
 
-def mix_documents(docs: DataFrame, id_column: str = "doc_id", power: float = 0.7) -> DataFrame:
+def mix_documents(docs: DataFrame, id_column: str = "doc_id", power: float = 0.7, kept_share: float | None = None) -> DataFrame:
     """Documents with ``topic``, ``tokens``, ``keep_probability`` and ``drawn``, mixed by source, language and topic.
 
     Sources and languages aim at their token shares to ``power``, which lifts small ones;
-    topics keep their shares. Repeated rows get the same answer. Columns of these names that
+    topics keep their shares. ``kept_share`` states how much of all tokens to keep; without it,
+    the scarcest combination decides that (see ``add_keep_probability``). Repeated rows get the same answer. Columns of these names that
     the documents have already give way; null sources and languages count as empty ones. An
     empty table gives an empty result.
     """
@@ -118,5 +160,5 @@ def mix_documents(docs: DataFrame, id_column: str = "doc_id", power: float = 0.7
     columns = {name: F.col(name) for name in ("source", "lang", "topic")}
     cells = token_cells(docs, columns, F.col("tokens"))
     targets = {name: tempered_shares(cells, name, 1.0 if name == "topic" else power) for name in columns}
-    mixed = add_keep_probability(docs, columns, fit_weights(cells, targets))
+    mixed = add_keep_probability(docs, columns, fit_weights(cells, targets, kept_share), kept_share)
     return mixed.withColumn("drawn", is_drawn("keep_probability", id_column))

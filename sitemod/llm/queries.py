@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sitemod.llm.contamination import find_contamination, n_hit_words
 from sitemod.llm.licenses import find_licenses
-from sitemod.llm.mixing import mix_documents
+from sitemod.llm.mixing import KEPT_SHARE, mix_documents
 from sitemod.llm.near_duplicates import near_duplicate_groups
 from sitemod.llm.repetition import judge_repetition, repetition_measures
 from sitemod.llm.sharding import assign_shards
@@ -56,7 +56,7 @@ def count_document_tokens(spark: SparkSession, tables_dir: str, model_file: str
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep probability of every document for a balanced mixture, and whether it is drawn."""
-    mixed = mix_documents(_documents(spark, tables_dir))
+    mixed = mix_documents(_documents(spark, tables_dir), kept_share=KEPT_SHARE)
     return mixed.select("doc_id", "source", "lang", "topic", "tokens", "keep_probability", "drawn")
 
 

@@ -19,3 +19,9 @@ def test_stages_keep_columns_and_end_in_shards(spark, sf001):
 def test_run_gives_each_document_once(spark, sf001):
     got = corpus_pipeline.run(spark, sf001)
     assert got.count() == got.select("doc_id").distinct().count() > 0
+
+
+def test_mixture_keeps_its_share_beside_a_document_of_a_new_source(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    stray = docs.limit(1).withColumns({"doc_id": corpus_pipeline.F.lit(-1).cast(docs.schema["doc_id"].dataType), "source": corpus_pipeline.F.lit("stray")})
+    assert corpus_pipeline.draw_mixture(spark, docs.union(stray), sf001).count() > 0.6 * docs.count()

@@ -180,6 +180,22 @@ def test_mixture_meets_its_targets(spark):
     assert drawn.max() / drawn.min() < 1.3
 
 
+def test_a_scarce_source_does_not_thin_the_mixture(spark):
+    rows = spark.range(4000).select(
+        F.col("id").alias("doc_id"), F.repeat(F.lit("word "), F.lit(60)).alias("text"),
+        F.when(F.col("id") == 0, "stray").when(F.col("id") % 3 == 0, "small").otherwise("big").alias("source"),
+        F.when(F.col("id") % 7 < 3, "fr").otherwise("en").alias("lang"),
+    )
+    got = mix_documents(rows, power=0.0, kept_share=0.6).toPandas()
+    expected = got["tokens"] * got["keep_probability"]
+    assert abs(expected.sum() / got["tokens"].sum() - 0.6) < 0.001 and abs(got["drawn"].mean() - 0.6) < 0.03
+    assert got["keep_probability"][got["source"] == "stray"].tolist() == [1.0]
+    # The stray document can't make up a third of the tokens; the other two sources are equal nevertheless.
+    for column, values in (("source", ["small", "big"]), ("lang", ["en", "fr"])):
+        sums = expected.groupby(got[column]).sum()[values]
+        assert sums.max() / sums.min() < 1.01
+
+
 def test_shards_hold_equal_bytes_and_gapless_slots(spark, docs):
     rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("ab"), (F.col("id") % 50).cast("int")).alias("text"), F.lit("en").alias("lang"))
     got = assign_shards(rows.withColumn("text", F.when(F.col("doc_id") % 3 != 0, F.col("text")).otherwise("the same text")), ["lang"]).toPandas()
