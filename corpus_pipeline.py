@@ -28,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of every group of near duplicates."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, min_percent=80)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ each band of them is a bucket key. Links are found in two steps:
 
 from __future__ import annotations
 
-from functools import cache
+import math
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,21 +29,41 @@ from sitemod.session import checkpoint_root
 SHINGLE_WORDS = 5
 #: A pair links if its sets share at least this many hundredths of their union.
 MIN_PERCENT = 85
-#: At a similarity of 0.85, all bands miss with probability (1 - 0.85^8)^40, about 3 in a million.
-BANDS, BAND_ROWS = 40, 8
-HASHES = BANDS * BAND_ROWS
-#: Four bits of each minimum, 16 minima to a 64-bit number. Of 320, pairs at 0.85 differ in 45 on
-#: average with a deviation of 6.2; the bound lies four deviations above.
-DIGEST_LONGS = HASHES // 16
-MAX_DIFFERING = 70
+#: All bands miss a pair at the threshold with at most this probability.
+MAX_MISS = 3e-6
+#: Bands have as many rows as this number of them allows: more rows bring fewer needless candidates.
+MAX_BANDS = 48
+#: Four bits of each of so many minima, 16 to a 64-bit number.
+DIGEST_HASHES = 320
+DIGEST_LONGS = DIGEST_HASHES // 16
 #: A bitmap of ids has two to this power bits, in a million rows at most.
 BITMAP_BITS = 26
 
 
+def band_shape(min_percent: int) -> tuple[int, int]:
+    """Number of bands and rows of each for a threshold: 40 x 8 at 85, 42 x 6 at 80."""
+
+    def bands(rows: int) -> int:
+        return math.ceil(math.log(MAX_MISS) / math.log1p(-((min_percent / 100) ** rows)))
+
+    if not 0 < min_percent < 100:
+        raise ValueError(f"the threshold must lie between 0 and 100, not at {min_percent}")
+    rows = 1
+    while bands(rows + 1) <= MAX_BANDS:
+        rows += 1
+    return bands(rows), rows
+
+
+def max_differing(min_percent: int) -> int:
+    """Pieces in which the digests of a pair at the threshold may differ: four deviations above the average."""
+    apart = (1 - min_percent / 100) * 15 / 16
+    return math.ceil(DIGEST_HASHES * apart + 4 * math.sqrt(DIGEST_HASHES * apart * (1 - apart)))
+
+
 @cache
-def _hash_functions() -> np.ndarray:
+def _hash_functions(n: int) -> np.ndarray:
     """Factor (odd) and summand of each hash function x -> a x + b modulo 2^64."""
-    drawn = np.random.default_rng(8).integers(0, 1 << 63, (HASHES, 2), dtype=np.uint64)
+    drawn = np.random.default_rng(8).integers(0, 1 << 63, (n, 2), dtype=np.uint64)
     return drawn * np.uint64(2) + np.uint64(1)
 
 
@@ -69,26 +90,28 @@ def _distinct_shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return keys & np.uint64((1 << (64 - ROW_BITS)) - 1), bounds
 
 
-def _signature(texts: Texts) -> tuple[np.ndarray | pa.Array, ...]:
+def _signature(texts: Texts, n_bands: int, band_rows: int) -> tuple[np.ndarray | pa.Array, ...]:
     keys, bounds = _distinct_shingles(texts)
     sizes = np.diff(bounds)
     filled = sizes > 0
     spread = mix(keys)
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(spread, dtype=np.uint64)])
     squares = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(spread + np.uint64(1)), dtype=np.uint64)])
-    minima = np.zeros((HASHES, filled.sum()), dtype=np.uint64)
+    banded = n_bands * band_rows
+    functions = _hash_functions(max(banded, DIGEST_HASHES))
+    minima = np.zeros((len(functions), filled.sum()), dtype=np.uint64)
     if filled.any():
         work = np.empty_like(spread)
-        for i, (a, b) in enumerate(_hash_functions()):
+        for i, (a, b) in enumerate(functions):
             np.multiply(spread, a, out=work)
             work += b
             np.minimum.reduceat(work, bounds[:-1][filled], out=minima[i])
-    bands = np.zeros((BANDS, minima.shape[1]), dtype=np.uint64)
-    for i in range(BAND_ROWS):
-        bands = mix(bands ^ minima[i::BAND_ROWS]) + np.arange(BANDS, dtype=np.uint64)[:, None]
+    bands = np.zeros((n_bands, minima.shape[1]), dtype=np.uint64)
+    for i in range(band_rows):
+        bands = mix(bands ^ minima[i:banded:band_rows]) + np.arange(n_bands, dtype=np.uint64)[:, None]
     digest = np.zeros((DIGEST_LONGS, minima.shape[1]), dtype=np.uint64)
     for i in range(16):
-        digest = (digest << np.uint64(4)) | (mix(minima[i::16]) & np.uint64(15))
+        digest = (digest << np.uint64(4)) | (mix(minima[i:DIGEST_HASHES:16]) & np.uint64(15))
     return (
         sizes,
         (total[bounds[1:]] - total[bounds[:-1]]).view(np.int64),
@@ -98,8 +121,8 @@ def _signature(texts: Texts) -> tuple[np.ndarray | pa.Array, ...]:
     )
 
 
-def _signatures(column: pa.Array) -> list[pa.Array]:
-    return over_slices(column, _signature, lower=True)
+def _signatures(column: pa.Array, n_bands: int, band_rows: int) -> list[pa.Array]:
+    return over_slices(column, partial(_signature, n_bands=n_bands, band_rows=band_rows), lower=True)
 
 
 def _sets(column: pa.Array) -> list[pa.Array]:
@@ -138,7 +161,7 @@ def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return joined.withColumn("marked", F.coalesce(F.col("bits").bitwiseAND(mask) != 0, F.lit(False))).drop("word", "bits")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, docs: DataFrame, min_percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     pairs = pairs.checkpoint()
     ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().checkpoint()
@@ -148,17 +171,17 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-        .where(100 * shared >= MIN_PERCENT * (F.size("x") + F.size("y") - shared))
+        .where(100 * shared >= min_percent * (F.size("x") + F.size("y") - shared))
         .select("a", "b")
     )
 
 
-def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text", min_percent: int = MIN_PERCENT) -> DataFrame:
     """One row per document: id, ``n_shingles``, ``component_id`` and ``kept``.
 
     A document's set holds its distinct runs of five words, in lower case and parted by ASCII
     white space; a text of one to four words is one run. Documents link if their sets share
-    85 hundredths of their union or more. ``component_id`` is the smallest id that links
+    ``min_percent`` hundredths of their union or more. ``component_id`` is the smallest id that links
     reach, and ``kept`` marks the document that has it.
 
     Null and empty texts have no set and link with nothing. A document without an id stands
@@ -166,9 +189,12 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     document, and each gets the same result. An empty table gives an empty result.
     """
     checkpoint_root(docs.sparkSession)
+    n_bands, band_rows = band_shape(min_percent)
+    most_apart = max_differing(min_percent)
     docs = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
+    sign = partial(_signatures, n_bands=n_bands, band_rows=band_rows)
     signed = annotate(
-        docs, "text", "n_shingles long, s1 long, s2 long, bands array<long>, digest array<long>", _signatures, keep=["id"]
+        docs, "text", "n_shingles long, s1 long, s2 long, bands array<long>, digest array<long>", sign, keep=["id"]
     ).checkpoint()
     same = ["n_shingles", "s1", "s2"]
     linkable = signed.where("id is not null and n_shingles > 0")
@@ -185,12 +211,12 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
         stars.join(marks.select(F.col("id").alias("a"), F.col("digest").alias("x")), "a")
         .join(marks.select(F.col("id").alias("b"), F.col("digest").alias("y")), "b")
         .select("a", "b", _differing("x", "y").alias("apart"))
-        .where(F.col("apart") <= MAX_DIFFERING)
+        .where(F.col("apart") <= most_apart)
         .groupBy("b")
         .agg(F.min(F.struct("apart", "a")).alias("best"))
         .select(F.col("best.a").alias("a"), "b")
     )
-    links = _confirmed(near, docs)
+    links = _confirmed(near, docs, min_percent)
     joined = connected_components(links).checkpoint()
 
     placed = members.join(joined, members["id"] == joined["node"], "left").select(
@@ -204,10 +230,10 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
         b,
         (a["bucket"] == b["bucket"])
         & (F.col("component_a") < F.col("component_b"))
-        & (_differing("digest_a", "digest_b") <= MAX_DIFFERING)
+        & (_differing("digest_a", "digest_b") <= most_apart)
         & (first_shared == a["bucket"]),
     ).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
-    more = _confirmed(pairs, docs)
+    more = _confirmed(pairs, docs, min_percent)
     groups = connected_components(joined.select("node", "component").union(more)).checkpoint()
 
     named = names.join(groups, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
@@ -221,9 +247,9 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text", min_percent: int = MIN_PERCENT) -> DataFrame:
     """The documents without those that repeat another one: of each group, the smallest id stays."""
-    dropped = near_duplicate_groups(docs, id_column, text).where("not kept").select(F.col(id_column).alias("id")).distinct().checkpoint()
+    dropped = near_duplicate_groups(docs, id_column, text, min_percent).where("not kept").select(F.col(id_column).alias("id")).distinct().checkpoint()
     whole = _marked(docs.select(F.col(id_column).alias("id"), F.struct("*").alias("row")), dropped)
     kept = whole.where("not marked").union(whole.where("marked").join(dropped, "id", "left_anti").select(whole.columns))
     return kept.select("row.*")

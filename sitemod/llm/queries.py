@@ -30,7 +30,7 @@ def judge_document_repetition(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and the one document of each that stays."""
-    return near_duplicate_groups(_documents(spark, tables_dir))
+    return near_duplicate_groups(_documents(spark, tables_dir), min_percent=85)
 
 
 def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

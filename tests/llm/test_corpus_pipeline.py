@@ -25,3 +25,12 @@ def test_mixture_keeps_its_share_beside_a_document_of_a_new_source(spark, sf001)
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     stray = docs.limit(1).withColumns({"doc_id": corpus_pipeline.F.lit(-1).cast(docs.schema["doc_id"].dataType), "source": corpus_pipeline.F.lit("stray")})
     assert corpus_pipeline.draw_mixture(spark, docs.union(stray), sf001).count() > 0.6 * docs.count()
+
+
+def test_copies_that_share_four_fifths_are_dropped(spark):
+    words = [f"w{i}" for i in range(204)]
+    # Each changed word far from the others changes 5 of 200 runs: 4 leave 180 of 220 (0.82), 5 leave 175 of 225 (0.78).
+    texts = [" ".join("new" if i in range(20, 20 + 30 * n, 30) else w for i, w in enumerate(words)) for n in (0, 4)]
+    other = " ".join("other" if i in range(10, 160, 30) else w for i, w in enumerate(words))
+    docs = spark.createDataFrame(list(enumerate([*texts, other])), "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.drop_copies(spark, docs, "").collect()} == {0, 2}
