@@ -18,6 +18,9 @@ from sitemod.llm.toxicity import THRESHOLD, add_toxicity, is_held_out, train_tox
 from sitemod.session import work_dir
 from sitemod.sources.tables import table_path
 
+#: Shards hold at most about so many bytes of text, however large the corpus is.
+SHARD_BYTES = 256 << 20
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that the toxicity classifier rejects."""
@@ -44,7 +47,7 @@ def draw_mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def assign_to_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add the shard of every document."""
-    return add_shards(docs, ["lang"])
+    return add_shards(docs, ["lang"], target_bytes=SHARD_BYTES)
 
 
 STAGES = [

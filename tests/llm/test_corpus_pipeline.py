@@ -34,3 +34,10 @@ def test_copies_that_share_four_fifths_are_dropped(spark):
     other = " ".join("other" if i in range(10, 160, 30) else w for i, w in enumerate(words))
     docs = spark.createDataFrame(list(enumerate([*texts, other])), "doc_id long, text string")
     assert {r["doc_id"] for r in corpus_pipeline.drop_copies(spark, docs, "").collect()} == {0, 2}
+
+
+def test_shards_grow_in_number_with_the_corpus(spark, monkeypatch):
+    docs = spark.range(640).selectExpr("id as doc_id", "repeat('x', 99) as text", "'en' as lang")
+    monkeypatch.setattr(corpus_pipeline, "SHARD_BYTES", 4000)
+    sizes = [r["count"] for r in corpus_pipeline.assign_to_shards(spark, docs, "").groupBy("shard").count().collect()]
+    assert sizes == [40] * 16
