@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitemod.llm.collocations import find_collocations
 from sitemod.llm.contamination import find_contamination, n_hit_words
 from sitemod.llm.licenses import find_licenses
 from sitemod.llm.mixing import KEPT_SHARE, mix_documents
 from sitemod.llm.near_duplicates import near_duplicate_groups
+from sitemod.llm.quality import THRESHOLD as GOOD
+from sitemod.llm.quality import add_quality, train_quality
 from sitemod.llm.repetition import judge_repetition, repetition_measures
 from sitemod.llm.sharding import assign_shards
 from sitemod.llm.token_counts import add_token_counts
@@ -85,3 +88,17 @@ def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices in every document."""
     return find_licenses(_documents(spark, tables_dir), keep=["doc_id"])
+
+
+def find_document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return find_collocations(_documents(spark, tables_dir))
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, by a classifier that never saw the held-out quarter of the labels."""
+    docs, labels = _documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "labels"))
+    model = train_quality(docs, labels.where(~is_held_out()))
+    return add_quality(docs, model, keep=["doc_id"]).select(
+        "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted")
+    )
