@@ -140,7 +140,7 @@ def _bitmap(phrases: DataFrame) -> Broadcast:
                 bits = np.uint64(1) << (codes & np.uint64(63))
                 yield pa.RecordBatch.from_arrays([pa.array((codes >> np.uint64(6)).view(np.int64)), pa.array(bits.view(np.int64))], names=["at", "bits"])
 
-    found = phrases.select(F.xxhash64("lang"), "phrase").mapInArrow(code, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toPandas()
+    found = phrases.select(F.xxhash64("lang"), "phrase").mapInArrow(code, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
     bitmap = np.zeros(1 << (BITMAP_BITS - 6), dtype=np.uint64)
     bitmap[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return phrases.sparkSession.sparkContext.broadcast(bitmap)
