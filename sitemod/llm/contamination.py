@@ -17,10 +17,10 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitemod.llm.ragged import annotate
+from sitemod.llm.ragged import text_result
 from sitemod.session import checkpoint_root
 
 WINDOW_WORDS = 10
@@ -28,6 +28,9 @@ WINDOW_WORDS = 10
 #: about 100 bytes of memory a character in every task.
 BLOCK_CHARS = 4 << 20
 
+PASSAGES = "array<struct<first_word:int,end_word:int,start:int,end:int>>"
+FIELDS = f"n_words long, passages {PASSAGES}, items array<string>"
+
 #: Letters in lower case, other ASCII characters than letters and digits as spaces; the rest stays.
 NORMAL = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
@@ -59,9 +62,9 @@ class PassageFinder:
     def _find(self, text: bytes) -> tuple[int, list[dict[str, int]] | None, list[str] | None]:
         words = _normal_words(text)
         # Words that no item has are all 0, which is in no window.
-        found = list(self.automaton.iter(tuple(map(self.numbers.get, words, repeat(0)))))
+        found = list(self.automaton.iter(tuple(map(self.numbers.get, words, repeat(0))))) if self.numbers else []
         if not found:
-            return len(words), None, None
+            return len(words), [], []
         change = np.zeros(len(words) + 1, dtype=np.int64)
         np.add.at(change, [last + 1 - size for last, (size, _) in found], 1)
         np.subtract.at(change, [last + 1 for last, _ in found], 1)
@@ -88,18 +91,54 @@ class PassageFinder:
 
 
 def _blocks(items: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[str | None, str | None]]]:
-    """The items in lists of bounded size, read partition by partition."""
-    block, size = [], 0
+    """The items in lists of bounded size, read partition by partition; one empty list if there are none."""
+    block, size, n = [], 0, 0
     for item, words in items.select(F.col(item_id).cast("string"), text).where(F.col(text) != "").toLocalIterator():
         block.append((item, words))
         size += len(words)
         if size >= BLOCK_CHARS:
             yield block
-            block, size = [], 0
-    if block:
+            block, size, n = [], 0, n + 1
+    if block or not n:
         yield block
 
 
+def _merged(passages: Column) -> Column:
+    """Passages in the order of the text, those that touch as one."""
+
+    def join(done: Column, passage: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        longer = F.struct(
+            last["first_word"].alias("first_word"),
+            F.greatest(last["end_word"], passage["end_word"]).alias("end_word"),
+            last["start"].alias("start"),
+            F.greatest(last["end"], passage["end"]).alias("end"),
+        )
+        touches = F.coalesce(passage["first_word"] <= last["end_word"], F.lit(False))
+        return F.when(touches, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(F.concat(done, F.array(passage)))
+
+    return F.aggregate(F.array_sort(passages), F.expr(f"cast(array() as {PASSAGES})"), join)
+
+
+def add_contamination(
+    docs: DataFrame, items: DataFrame, name: str, text: str = "text", item_id: str = "item_id", item_text: str = "text"
+) -> DataFrame:
+    """The documents with a structure ``name`` of ``n_words``, ``passages`` and ``items``, as in ``find_contamination``."""
+    spark = docs.sparkSession
+    checkpoint_root(spark)
+    found = docs
+    parts = []
+    for block in _blocks(items, item_id, item_text):
+        finder = PassageFinder(spark.sparkContext.broadcast(item_windows(block)))
+        parts.append(f"{name}_{len(parts)}")
+        found = (found.checkpoint() if len(parts) > 1 else found).withColumn(parts[-1], text_result(text, FIELDS, finder))
+    if len(parts) == 1:
+        return found.withColumnRenamed(parts[0], name)
+    passages, listed = (F.flatten(F.array(*[F.col(f"{part}.{field}") for part in parts])) for field in ("passages", "items"))
+    whole = F.struct(F.col(f"{parts[0]}.n_words").alias("n_words"), _merged(passages).alias("passages"), F.array_distinct(listed).alias("items"))
+    return found.withColumn(name, whole).drop(*parts)
+
+
 def find_contamination(
     docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text", keep: list[str] | None = None
 ) -> DataFrame:
@@ -112,27 +151,13 @@ def find_contamination(
     texts have no words. Items that repeat an id count once; passages of an item without an id
     are found, but not listed under ``items``. Without items, nothing is found.
 
-    Items over ``BLOCK_CHARS`` are searched in several passes, with a checkpoint between them.
+    Items over ``BLOCK_CHARS`` are searched in several passes, with a checkpoint between them;
+    the result is the same.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
-    keep = [name for name in (docs.columns if keep is None else keep) if name.lower() not in ("n_words", "passages", "items")]
-    found = docs.select(*keep, F.col(text).alias("__text"))
-    passes = []
-    for i, block in enumerate(_blocks(items, item_id, item_text)):
-        finder = PassageFinder(spark.sparkContext.broadcast(item_windows(block)))
-        fields = f"__n{i} long, __p{i} array<struct<first_word:int,end_word:int,start:int,end:int>>, __i{i} array<string>"
-        found = annotate(found.checkpoint() if i else found, "__text", fields, finder)
-        passes.append(i)
-    if not passes:
-        found = annotate(found, "__text", "__n0 long", lambda c: [pa.array([len(_normal_words(t or b"")) for t in c.cast(pa.large_binary()).to_pylist()])])
-        found = found.withColumns({"__p0": F.expr("cast(null as array<struct<first_word:int,end_word:int,start:int,end:int>>)"), "__i0": F.expr("cast(null as array<string>)")})
-        passes = [0]
-
-    def joined(name: str):
-        return F.array_distinct(F.concat(*[F.coalesce(f"__{name}{i}", F.array()) for i in passes]))
-
-    return found.select(*keep, F.col("__n0").alias("n_words"), joined("p").alias("passages"), joined("i").alias("items"))
+    new = ("n_words", "passages", "items")
+    keep = [name for name in (docs.columns if keep is None else keep) if name.lower() not in new]
+    found = add_contamination(docs.select(*[F.col(f"`{name}`") for name in keep], F.col(text).alias("__text")), items, "__found", "__text", item_id, item_text)
+    return found.select(*[F.col(f"`{name}`") for name in keep], *[F.col(f"__found.{name}") for name in new])
 
 
 def n_hit_words(passages: str = "passages"):

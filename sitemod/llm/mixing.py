@@ -122,8 +122,8 @@ def fit_weights(cells: DataFrame, targets: dict[str, DataFrame], kept_share: flo
     return cells.join(fitted, list(targets), "left").fillna(0.0, ["weight"])
 
 
-def add_keep_probability(docs: DataFrame, columns: dict[str, Column], weighted: DataFrame, kept_share: float | None = None) -> DataFrame:
-    """Add ``keep_probability`` to documents, from the weights of their cells.
+def add_keep_probability(docs: DataFrame, columns: dict[str, Column], weighted: DataFrame, kept_share: float | None = None, name: str = "keep_probability") -> DataFrame:
+    """Add the probability to keep them, as ``name``, to documents, from the weights of their cells.
 
     With a ``kept_share``, the expected tokens of the kept documents are that share of all, and
     cells that would need more than they have get 1. Without one, the probability is 1 for the
@@ -139,7 +139,7 @@ def add_keep_probability(docs: DataFrame, columns: dict[str, Column], weighted:
     ratio = cells.select(*[F.col(c).alias(f"__{c}") for c in columns], probability.alias("__ratio"))
     same = [F.coalesce(c.cast("string"), F.lit("")) == F.col(f"__{n}") for n, c in columns.items()]
     joined = docs.join(F.broadcast(ratio) if n <= BROADCAST_CELLS else ratio, reduce(lambda a, b: a & b, same), "left")
-    return joined.withColumn("keep_probability", F.coalesce("__ratio", F.lit(1.0))).drop("__ratio", *[f"__{c}" for c in columns])
+    return joined.withColumn(name, F.coalesce("__ratio", F.lit(1.0))).drop("__ratio", *[f"__{c}" for c in columns])
 
 
 def is_drawn(probability: str, *key: str, seed: int = 6) -> Column:
@@ -147,18 +147,19 @@ def is_drawn(probability: str, *key: str, seed: int = 6) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) / F.lit(float(1 << 53)) < F.col(probability)
 
 
-def mix_documents(docs: DataFrame, id_column: str = "doc_id", power: float = 0.7, kept_share: float | None = None) -> DataFrame:
+def mix_documents(docs: DataFrame, id_column: str = "doc_id", power: float = 0.7, kept_share: float | None = None, prefix: str = "") -> DataFrame:
     """Documents with ``topic``, ``tokens``, ``keep_probability`` and ``drawn``, mixed by source, language and topic.
 
     Sources and languages aim at their token shares to ``power``, which lifts small ones;
     topics keep their shares. ``kept_share`` states how much of all tokens to keep; without it,
     the scarcest combination decides that (see ``add_keep_probability``). Repeated rows get the same answer. Columns of these names that
-    the documents have already give way; null sources and languages count as empty ones. An
-    empty table gives an empty result.
+    the documents have already give way, unless a ``prefix`` for the new names tells them apart;
+    null sources and languages count as empty ones. An empty table gives an empty result.
     """
-    docs = docs.drop("topic", "tokens", "keep_probability", "drawn").withColumns({"topic": text_form(), "tokens": estimated_tokens()})
-    columns = {name: F.col(name) for name in ("source", "lang", "topic")}
-    cells = token_cells(docs, columns, F.col("tokens"))
+    topic, tokens, probability, drawn = (prefix + name for name in ("topic", "tokens", "keep_probability", "drawn"))
+    docs = docs.drop(topic, tokens, probability, drawn).withColumns({topic: text_form(), tokens: estimated_tokens()})
+    columns = {"source": F.col("source"), "lang": F.col("lang"), "topic": F.col(topic)}
+    cells = token_cells(docs, columns, F.col(tokens))
     targets = {name: tempered_shares(cells, name, 1.0 if name == "topic" else power) for name in columns}
-    mixed = add_keep_probability(docs, columns, fit_weights(cells, targets, kept_share), kept_share)
-    return mixed.withColumn("drawn", is_drawn("keep_probability", id_column))
+    mixed = add_keep_probability(docs, columns, fit_weights(cells, targets, kept_share), kept_share, probability)
+    return mixed.withColumn(drawn, is_drawn(probability, id_column))

@@ -14,7 +14,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -165,3 +165,19 @@ def annotate(
 
     source = docs.select(*[F.col(f"`{name}`") for name in keep], F.col(column).cast("string").alias("__source"))
     return source.mapInArrow(run, StructType([*source.schema.fields[: len(keep)], *new.fields]))
+
+
+def text_result(column: str | Column, fields: str, compute: Callable[[pa.Array], list[pa.Array]]) -> Column:
+    """A structure of ``fields`` computed from one string column.
+
+    Only the texts go to Python, once; all other columns of a table stay where they are.
+    """
+    result = StructType.fromDDL(fields)
+    types = to_arrow_schema(result)
+
+    def run(texts: pa.Array) -> pa.Array:
+        made = [x.cast(t) for x, t in zip(compute(texts), types.types, strict=True)] if len(texts) else [pa.array([], t) for t in types.types]
+        return pa.StructArray.from_arrays(made, names=result.names)
+
+    # Calls that may not be moved or repeated: a filter on a result must not compute it again.
+    return F.arrow_udf(run, result).asNondeterministic()(F.col(column) if isinstance(column, str) else column)

@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitemod.llm.ragged import Texts, annotate, mix, over_slices
+from sitemod.llm.ragged import Texts, annotate, mix, over_slices, text_result
 
 FEATURE_BITS = 20
 #: The classifier learns from so many labelled documents at most, chosen by a hash of their ids.
@@ -146,7 +146,9 @@ def add_toxicity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], text: st
     Null and empty texts have no features; they get the score that the intercept alone gives.
     """
     scorer = ToxicityScorer(docs.sparkSession.sparkContext.broadcast(model))
-    return annotate(docs, text, f"{name} double", scorer, keep)
+    keep = [column for column in (docs.columns if keep is None else keep) if column.lower() != name.lower()]
+    scored = docs.select(*[F.col(f"`{column}`") for column in keep], text_result(text, "score double", scorer).alias("__scored"))
+    return scored.select(*[F.col(f"`{column}`") for column in keep], F.col("__scored.score").alias(name))
 
 
 def is_held_out(id_column: str = "doc_id") -> Column:

@@ -16,6 +16,25 @@ def test_stages_keep_columns_and_end_in_shards(spark, sf001):
     assert last.count() == docs.count() and "shard" in last.columns
 
 
+def test_own_columns_keep_their_values_and_empty_documents_go(spark, sf001):
+    names = ["topic", "tokens", "drawn", "keep_probability", "n_words", "passages", "items", "shards", "marked"]
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(150)
+    empty = docs.limit(6).withColumns({"doc_id": corpus_pipeline.F.col("doc_id") + 10**6, "text": corpus_pipeline.F.when(corpus_pipeline.F.col("doc_id") % 2 == 0, "")})
+    docs = docs.union(empty).withColumns({name: corpus_pipeline.F.lit(f"own {name}") for name in names}).checkpoint()
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, sf001).checkpoint()
+    rows = docs.collect()
+    assert rows and all(row[name] == f"own {name}" for row in rows for name in names)
+    assert all(row["text"] for row in rows)
+
+
+def test_an_empty_table_passes_all_stages(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("false")
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, sf001).checkpoint()
+        assert docs.count() == 0, name
+
+
 def test_run_gives_each_document_once(spark, sf001):
     got = corpus_pipeline.run(spark, sf001)
     assert got.count() == got.select("doc_id").distinct().count() > 0
@@ -37,7 +56,7 @@ def test_copies_that_share_four_fifths_are_dropped(spark):
 
 
 def test_shards_grow_in_number_with_the_corpus(spark, monkeypatch):
-    docs = spark.range(640).selectExpr("id as doc_id", "repeat('x', 99) as text", "'en' as lang")
+    docs = spark.range(640).selectExpr("id as doc_id", "lpad(id, 99, 'x') as text", "'en' as lang")
     monkeypatch.setattr(corpus_pipeline, "SHARD_BYTES", 4000)
     sizes = [r["count"] for r in corpus_pipeline.assign_to_shards(spark, docs, "").groupBy("shard").count().collect()]
     assert sizes == [40] * 16

@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from sitemod.llm import contamination
 from sitemod.llm.components import connected_components
 from sitemod.llm.contamination import find_contamination, n_hit_words
 from sitemod.llm.licenses import NOTICES, find_licenses
@@ -105,6 +106,18 @@ def test_contamination_marks_whole_passages_of_the_original(spark, docs):
     assert find_contamination(docs, items.where("false")).where(F.size("passages") > 0).count() == 0
 
 
+def test_passages_are_the_same_for_one_block_of_items_and_for_several(spark, docs, monkeypatch):
+    words = re.findall(r"\w+", _texts()[2])
+    items = spark.createDataFrame([(i, " ".join(words[i : i + 12])) for i in range(0, 60, 5)], "item_id int, text string").coalesce(1)
+
+    def found() -> list:
+        return sorted((str(r["doc_id"]), r["n_words"], r["passages"], sorted(r["items"])) for r in find_contamination(docs, items, keep=["doc_id"]).collect())
+
+    whole = found()
+    monkeypatch.setattr(contamination, "BLOCK_CHARS", 150)
+    assert found() == whole and max(len(r[3]) for r in whole) > 5
+
+
 def test_token_counts_equal_the_library(docs):
     sentencepiece = pytest.importorskip("sentencepiece")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -198,12 +211,14 @@ def test_a_scarce_source_does_not_thin_the_mixture(spark):
 
 def test_shards_hold_equal_bytes_and_gapless_slots(spark, docs):
     rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("ab"), (F.col("id") % 50).cast("int")).alias("text"), F.lit("en").alias("lang"))
-    got = assign_shards(rows.withColumn("text", F.when(F.col("doc_id") % 3 != 0, F.col("text")).otherwise("the same text")), ["lang"]).toPandas()
+    got = assign_shards(rows.withColumn("text", F.when(F.col("doc_id") % 3 != 0, F.concat("text", "doc_id")).otherwise(F.concat(F.lit("text of many "), F.col("doc_id") % 100))), ["lang"]).toPandas()
     sizes = got.groupby("shard")["size"].sum()
     assert len(sizes) == 8 and sizes.max() - sizes.min() < 0.02 * sizes.mean()
     for _, slots in got.groupby("shard")["slot"]:
         assert sorted(slots) == list(range(len(slots)))
-    assert add_shards(docs, ["lang", "source"]).count() == docs.count()
+    assert got.groupby("text_hash")["shard"].nunique().max() == 1 and got["text_hash"].nunique() < 2200
+    for some in (docs, docs.union(docs.withColumn("lang", F.lit("de")))):
+        assert add_shards(some, ["lang", "source"]).count() == some.count()
     by_bytes = assign_shards(rows, ["lang"], target_bytes=int(got["size"].sum()) // 4)
     assert by_bytes.select("shard").distinct().count() in (4, 8)
 
