@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitemod.llm.contamination import find_contamination
+from sitemod.llm.contamination import add_contamination
 from sitemod.llm.mixing import KEPT_SHARE, mix_documents
 from sitemod.llm.near_duplicates import drop_near_duplicates
 from sitemod.llm.sharding import add_shards
@@ -36,13 +36,13 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents with passages of benchmark items."""
-    found = find_contamination(docs, spark.read.parquet(table_path(tables_dir, "benchmark")))
-    return found.where(F.size("passages") == 0).select(docs.columns)
+    found = add_contamination(docs, spark.read.parquet(table_path(tables_dir, "benchmark")), "__contamination")
+    return found.where(F.size("__contamination.passages") == 0).select(docs.columns)
 
 
 def draw_mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Draw documents so that small sources and languages get more weight."""
-    return mix_documents(docs, kept_share=KEPT_SHARE).where("drawn").select(docs.columns)
+    """Draw documents so that small sources and languages get more weight; those without text add nothing and go."""
+    return mix_documents(docs, kept_share=KEPT_SHARE, prefix="__mixed_").where("__mixed_drawn and __mixed_tokens > 0").select(docs.columns)
 
 
 def assign_to_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
