@@ -35,12 +35,14 @@ SHAPE_REASONS = [REASON_BAD_SHAPE, REASON_BAD_POSITION, REASON_NON_NUMERIC, REAS
 
 MAX_READ_VALUES = 9
 
-# read_idx = line_no * 2^READ_BITS + the read's place in its line, so reads
-# order by file position without any shuffle. A text holds less than 2^31
-# bytes and a read takes at least two of them and a comma, so no line has
-# 2^30 reads; the other 33 bits number the lines of a file.
-READ_BITS = 30
-MAX_LINE_NO = 1 << (63 - READ_BITS)
+# read_idx orders reads by line number, then by place in the line, without any
+# shuffle. Lines below 2^33 have room for 2^29 reads each, more than a text can
+# hold. Higher numbers share the upper half of the keys: all that have their
+# highest bit in common have equal room, 2^17 reads at line 2^40, and the room
+# halves as the numbers double.
+NEAR_LINE_BITS = 33
+NEAR_READ_BITS = 62 - NEAR_LINE_BITS
+FAR_ROOM_BITS = 57
 
 # Strict Jackson settings for the typed parse.  Bare NaN is rewritten to null
 # before parsing, so non-numeric numbers can stay disallowed; that makes a
@@ -169,11 +171,21 @@ _FLAT_READS = (
 
 
 def _read_index(line_no: Column, ordinal: Column) -> Column:
-    """File-order index of a read: the line number, then the read's place in its line."""
+    """File-order index of a read, from its line number and its place in the line."""
+    near = line_no < (1 << NEAR_LINE_BITS)
+    top = F.length(F.bin(line_no)) - 1
+    read_bits = F.when(near, F.lit(NEAR_READ_BITS)).otherwise(FAR_ROOM_BITS - top)
+
+    def shift(value: Column, bits: Column) -> Column:
+        return F.call_function("shiftleft", value, bits)
+
+    one = F.lit(1).cast("bigint")
+    first = F.lit(1 << 62) + shift((top - NEAR_LINE_BITS).cast("bigint"), F.lit(FAR_ROOM_BITS))
+    far = first + shift(line_no - shift(one, top), read_bits)
+    fits = (line_no >= 0) & (read_bits >= 0) & (shift(one, read_bits) > ordinal)
     return F.when(
-        (line_no >= MAX_LINE_NO) | (line_no < 0),
-        F.raise_error(F.lit(f"line_no must count lines from 0 to {MAX_LINE_NO - 1}")),
-    ).otherwise(line_no * F.lit(1 << READ_BITS) + ordinal)
+        ~fits, F.raise_error(F.concat(F.lit("no place in file order for read "), ordinal, F.lit(" of line "), line_no))
+    ).otherwise(F.when(near, shift(line_no, F.lit(NEAR_READ_BITS))).otherwise(far) + ordinal)
 
 
 def flatten_reads(classified: DataFrame) -> DataFrame:
@@ -266,12 +278,12 @@ def read_signal_files(spark: SparkSession, paths: str | list[str], sample: Colum
     text source; it never infers a schema.
 
     ``line_no`` counts a sample's lines from 0, through all its files in the
-    order of their names, however the files are split: a line's place in its
-    split, where the scan keeps row order, plus the lines of all splits before
-    it.  That takes a count of the lines first and a window bounded by one
-    split; the table of counts has one row per split.  Numbered lines are then
-    dealt out by file and line, so that one gzipped file, which is a single
-    split, is parsed by many tasks.
+    order of their names, however the files are split.  A scan numbers the rows
+    of a split one after another, so a line's place in its split is its number
+    less the smallest one there; the lines of all splits before it are added.
+    Both come from one count with a row per split, so no lines are sorted.
+    Numbered lines are then dealt out by file and line, so that one gzipped
+    file, which is a single split, is parsed by many tasks.
 
     ``sample`` is an expression over ``file_path``; by default the file name
     without its extension.
@@ -284,14 +296,13 @@ def read_signal_files(spark: SparkSession, paths: str | list[str], sample: Colum
         F.monotonically_increasing_id().alias("_scan_row"),
         F.col("value").alias("line"),
     )
-    place = F.row_number().over(Window.partitionBy("file_path", "_split").orderBy("_scan_row")) - 1
     before = Window.partitionBy("sample").orderBy("file_path", "_split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = raw.groupBy("file_path", "_split").agg(F.count(F.lit(1)).alias("_n")).select(
-        sample.alias("sample"), "file_path", "_split", "_n"
+    splits = raw.groupBy("file_path", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_scan_row").alias("_begin")).select(
+        sample.alias("sample"), "file_path", "_split", "_begin", "_n"
     ).withColumn("_first", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = raw.withColumn("_place", place).join(splits, ["file_path", "_split"])
-    return numbered.select(
-        "sample", "file_path", (F.col("_first") + F.col("_place")).alias("line_no"), "line"
+    # A row for each split of some 100 MB: about a millionth of the text.
+    return raw.join(F.broadcast(splits), ["file_path", "_split"]).select(
+        "sample", "file_path", (F.col("_first") + F.col("_scan_row") - F.col("_begin")).alias("line_no"), "line"
     ).repartition("file_path", "line_no")
 
 

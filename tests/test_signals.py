@@ -99,6 +99,15 @@ def test_read_idx_follows_line_then_text_order(spark):
     assert order == [1.0, 2.0, 3.0, 4.0, 5.0]
 
 
+def test_read_idx_keeps_file_order_for_any_line_number(spark):
+    numbers = [0, 1, 2**33 - 1, 2**33, 2**33 + 1, 2**34 - 1, 2**34, 2**40, 2**40 + 1, 2**41 - 1, 2**41, 2**50, 2**56]
+    text = '{"T":{"1":{"A":[[1],[2]]}}}'
+    lines = spark.createDataFrame([("S", "f", n, text) for n in reversed(numbers)], "sample string, file_path string, line_no long, line string")
+    flat = signals.flatten_reads(signals.classify_lines(lines)).orderBy("read_idx").collect()
+    assert [(r.line_no, r["values"][0]) for r in flat] == [(n, v) for n in numbers for v in (1.0, 2.0)]
+    assert len({r.read_idx for r in flat}) == len(flat)
+
+
 def _brute(line):
     try:
         obj = json.loads(line)
