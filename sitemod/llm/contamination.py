@@ -84,7 +84,8 @@ class PassageFinder:
             for window, ids in windows.items():
                 self.automaton.add_word(window, (len(window), ids))
             self.automaton.make_automaton()
-        rows = [self._find(text or b"") for text in column.cast(pa.large_binary()).to_pylist()]
+        # One text at a time: a batch of them as Python objects would take several times its size.
+        rows = [self._find((text.as_py() or "").encode()) for text in column]
         passage = pa.struct([(name, pa.int32()) for name in ("first_word", "end_word", "start", "end")])
         kinds = (pa.int64(), pa.list_(passage), pa.list_(pa.string()))
         return [pa.array(values, type=kind) for values, kind in zip(zip(*rows), kinds)]

@@ -11,8 +11,10 @@ from sitemod.llm.ragged import Texts, annotate, over_slices, sums, tagged, windo
 
 #: Largest share of a text's word characters that may lie in repeated runs of so many words.
 #: Limits published for web corpora count 0.15 to 0.10 without first occurrences; with them, a
-#: passage that comes twice counts twice, so these are the doubles.
-REPEAT_LIMITS = {5: 0.30, 6: 0.28, 7: 0.26, 8: 0.24, 9: 0.22, 10: 0.20}
+#: passage that comes twice counts twice, so these are the doubles. Runs of up to nine words also
+#: come from lines that fair texts say twice. Ten words or more are a copied passage, and for them
+#: the published limit holds as it is.
+REPEAT_LIMITS = {5: 0.30, 6: 0.28, 7: 0.26, 8: 0.24, 9: 0.22, 10: 0.10}
 #: Largest share of a text's word characters that may lie in lines equal to an earlier one.
 DUPLICATE_LINE_LIMIT = 0.20
 MIN_WORDS = 10

@@ -21,7 +21,7 @@ from sitemod.llm.repetition import judge_repetition, repetition_measures
 from sitemod.llm.sharding import add_shards, assign_shards
 from sitemod.llm.token_counts import add_token_counts
 from sitemod.llm.toxicity import add_toxicity, train_toxicity
-from sitemod.llm.web_text import extract_main_text
+from sitemod.llm.web_text import extract_main_text, read_page
 
 WORDS = "the a river stone light under morning walks slowly green house of and with some older letters Über été 42 x-ray don't ¿qué? 中文".split()
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string"
@@ -90,6 +90,18 @@ def test_repetition_counts_equal_plain_python(docs):
     assert got[1]["kept"] and not got[len(_texts()) - 1]["kept"]
 
 
+def test_copied_passages_below_the_base_limit_are_rejected(spark):
+    def text(seed: int, passage: int) -> str:
+        rng = random.Random(seed)
+        words = ["".join(rng.choice("aeinorst") for _ in range(6)) for _ in range(200)]
+        return " ".join([*words, *words[20 : 20 + passage]])
+
+    # 0, 9 and 16 words that come twice are 0, 8 and 15 hundredths of the text.
+    rows = spark.createDataFrame([(i, text(i, (0, 9, 16)[i % 3])) for i in range(30)], "doc_id long, text string")
+    for row in judge_repetition(repetition_measures(rows)).collect():
+        assert not row["base_failed"] and row["kept"] == (row["doc_id"] % 3 != 2)
+
+
 def test_contamination_marks_whole_passages_of_the_original(spark, docs):
     texts = _texts()
     words = re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", texts[3])[20:34]
@@ -166,6 +178,31 @@ def test_main_text_without_template_and_side_parts(spark):
     assert got[23]["text"] == "a < b <" and all(r["n_chars"] == len(r["text"]) for r in got.values())
 
 
+def test_unnamed_boilerplate_of_most_pages_falls_away(spark):
+    def page(i: int) -> str:
+        offer = "<p>Plant a tree with every order</p><p>Offer ends soon</p>" if i % 4 else ""
+        quoted = "<p>Some pages quote this line</p>" if i % 5 == 0 else ""
+        return f"<body><div class='page with-sidebar'><h1>Title {i}</h1><p>Text {i}</p>{quoted}{offer}</div><div id=end><p>Made by us</p></div></body>"
+
+    rows = [(i, f"https://shop.example/{i}", page(i)) for i in range(60)] + [(99, "https://other.example/", page(1))]
+    pages = spark.createDataFrame([*rows, rows[1]], "page_id long, url string, html string").withColumn("text", F.lit("clash"))
+    for sides in (True, False):
+        got = {r["page_id"]: r["text"] for r in extract_main_text(pages, sides=sides).collect()}
+        for i in range(60):
+            assert got[i] == f"Title {i}\nText {i}" + ("\nSome pages quote this line" if i % 5 == 0 else "")
+        assert got[99].endswith("Offer ends soon\nMade by us")
+
+
+def test_names_do_not_hide_the_article():
+    def main(page: str) -> list[str]:
+        return [text for _, text, is_main in read_page(page)[1] if is_main]
+
+    assert main("<nav>m</nav><main class='content with-sidebar'><p>a</p></main><p>x</p>") == ["a"]
+    assert main("<article class=social-policy><div class=article-header><h1>H</h1></div><p>a<div class=comments><article>c</article></div></article>") == ["H", "a"]
+    assert main("<div class='sidebar page'><article>a</article></div><div>z</div>") == ["a"]
+    assert main("<div class='no-comments post'>a</div><div class=site-header>q</div><div id=ad-slot-3>ad</div><div class=page-ads>b</div>") == ["a"]
+
+
 def test_preferences_share_the_longest_prefix(spark):
     # Chat turns made up for this test.
     shared = [(0, "system", "Be kind."), (1, "user", "Hi?")]
