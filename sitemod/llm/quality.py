@@ -9,6 +9,7 @@ in which a word comes twice is hashed by where it repeats, whatever its words ar
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -70,7 +71,7 @@ def text_shares(column: pa.Array) -> list[pa.Array]:
         total = np.bincount(row, minlength=len(texts))
         bounds = pa.array(np.searchsorted(keys >> PLACE_BITS, np.arange(len(texts) + 1)).astype(np.int32))
         places = (keys & ((1 << PLACE_BITS) - 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(bounds, pa.array(places)), pa.ListArray.from_arrays(bounds, pa.array(counts / total[keys >> PLACE_BITS]))
+        return pa.ListArray.from_arrays(bounds, pa.array(places)), pa.ListArray.from_arrays(bounds, pa.array((counts / total[keys >> PLACE_BITS]).astype(np.float32)))
 
     return over_slices(column, one)
 
@@ -103,7 +104,7 @@ class RegularisedLeader:
 def learn_weights(examples: list[tuple[int, int, np.ndarray, np.ndarray]]) -> np.ndarray:
     """Weights from (key, label, places, shares), the same for any order of the list."""
     leader = RegularisedLeader()
-    examples = sorted(examples, key=lambda example: (*example[:2], example[2].tobytes(), example[3].tobytes()))
+    examples = sorted(examples, key=lambda example: (*example[:2], crc32(example[2]), crc32(example[3])))
     for number in range(PASSES):
         for i in np.random.default_rng(number).permutation(len(examples)):
             _, label, places, shares = examples[i]
@@ -123,7 +124,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", id
     # Few by the limit, so they can go to the documents.
     chosen = known.orderBy(key, id_column, "label").limit(MAX_EXAMPLES)
     rows = docs.select(id_column, text).join(F.broadcast(chosen), id_column).select(key.alias("key"), "label", F.col(text).alias("text"))
-    shares = annotate(rows, "text", "places array<int>, shares array<double>", text_shares, keep=["key", "label"])
+    shares = annotate(rows, "text", "places array<int>, shares array<float>", text_shares, keep=["key", "label"])
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = []
