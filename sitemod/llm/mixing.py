@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitemod.session import checkpoint_root, work_dir
@@ -102,20 +102,20 @@ def fit_weights(cells: DataFrame, targets: dict[str, DataFrame], kept_share: flo
         there = _compact(target.where("share > 0").join(fitted.groupBy(column).agg(F.sum("room").alias("room")), column))
         scale = _filling_scale(there, "share", 1.0)
         goals[column] = _compact(there.select(column, F.least(F.col("share") * F.lit(scale), "room").alias("share")))
+    for column, goal in goals.items():
+        fitted = fitted.join(goal.withColumnRenamed("share", f"goal_{column}"), column)
+    fitted = _compact(fitted)
     for _ in range(MAX_SWEEPS):
-        off = []
-        for column, goal in goals.items():
-            free = F.when(F.col("weight") < F.col("room"), F.col("weight"))
-            now = fitted.groupBy(column).agg(F.sum(F.least("weight", "room")).alias("now"), F.sum(free).alias("free")).join(goal, column)
+        for column in goals:
+            same = Window.partitionBy(column)
+            now = F.sum(F.least("weight", "room")).over(same)
+            free = F.sum(F.when(F.col("weight") < F.col("room"), F.col("weight"))).over(same)
             # Full cells can't grow, so the others of the value take on all that it lacks.
-            lacks = F.col("share") - F.col("now")
-            factor = F.when(lacks <= 0, F.col("share") / F.col("now")).otherwise(F.coalesce(1 + lacks / F.col("free"), F.lit(1.0)))
-            factors = now.select(column, factor.alias("factor"), (-lacks).alias(f"off_{column}"))
-            fitted = fitted.join(factors, column).withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
-            off.append(f"off_{column}")
+            lacks = F.col(f"goal_{column}") - now
+            factor = F.when(lacks <= 0, F.col(f"goal_{column}") / now).otherwise(F.coalesce(1 + lacks / free, F.lit(1.0)))
+            fitted = fitted.withColumns({f"off_{column}": F.abs(lacks), "weight": F.col("weight") * factor})
         fitted = _compact(fitted)
-        worst = fitted.agg(F.max(F.greatest(*[F.abs(c) for c in off], F.lit(0.0)))).first()[0]
-        fitted = fitted.drop(*off)
+        worst = fitted.agg(F.max(F.greatest(*[f"off_{column}" for column in goals], F.lit(0.0)))).first()[0]
         if worst is None or worst < TOLERANCE:
             break
     fitted = fitted.select(*targets, F.least("weight", "room").alias("weight"))
