@@ -13,6 +13,9 @@ from sitemod.functions.measures import missing_as_null, population_deviation
 from sitemod.operators import model as mdl
 from sitemod.operators.distributions import compare_distributions, ranking_quality
 from sitemod.operators.labels import project_label_columns, usable_labels
+from sitemod.operators.levels import signal_levels
+from sitemod.operators.projection import sample_plane
+from sitemod.operators.significance import add_significance, scaled_distance
 from sitemod.plans import features as fplans
 from sitemod.plans import scoring
 from sitemod.plans.model import stored_site_model
@@ -129,6 +132,27 @@ def site_signal_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signal_shift(_study_reads_of_lines(spark, tables_dir), lines)
 
 
+def significant_signal_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which sites' signal differs significantly between two cell lines, given how many sites are tested."""
+    shifts = fplans.keep(site_signal_shift(spark, tables_dir))
+    tested = add_significance(shifts, ["line_a", "line_b"], scaled_distance(F.col("distance"), F.col("n_a"), F.col("n_b")))
+    return tested.select("line_a", "line_b", *SITE, "distance", "p_value", "q_value")
+
+
+def signal_state_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site, two levels of the central signal and each cell line's share of reads at the higher one."""
+    return signal_levels(_study_reads_of_lines(spark, tables_dir), SITE, "cell_line", "mean_c")
+
+
+def study_sample_map(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """The study samples on a plane by their site scores; samples that score alike lie together."""
+    scores = scoring.score_study_end_to_end(spark, tables_dir, model_path=model_path)
+    sheet = tables.sample_sheet(spark, tables_dir).select("sample", "cell_line")
+    return sample_plane(scores, SITE).join(F.broadcast(sheet), "sample", "left").select(
+        "sample", "cell_line", "n_sites", "x", "y", "x_share", "y_share"
+    )
+
+
 def score_pooled_cell_lines(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Score each cell line's sites from the pooled reads of all its samples.
 
