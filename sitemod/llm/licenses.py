@@ -3,6 +3,9 @@
 A notice may stand anywhere in a long text, so texts are read in overlapping windows about
 twice as long as the notices sought. The minima of hash functions over a window's shingles
 retrieve notices; those that share one are confirmed by counting the shingles they share.
+
+Notices of two versions of a license may differ in a number only, so both are found at one
+place. The better match wins there.
 """
 
 from __future__ import annotations
@@ -34,11 +37,24 @@ NOTICES = {
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
     ),
+    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "LGPL-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
     "GPL header": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
         "as published by the Free Software Foundation"
     ),
+    "LGPL header": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+        "as published by the Free Software Foundation"
+    ),
+    "AGPL header": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License "
+        "as published by the Free Software Foundation"
+    ),
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "MIT": "Released under the MIT License.",
     "MIT text": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
@@ -48,8 +64,15 @@ NOTICES = {
     "BSD text": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
     ),
+    "ISC text": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies."
+    ),
+    "Unlicense text": "This is free and unencumbered software released into the public domain.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "CC0-1.0": "This work is marked with CC0 1.0 Universal.",
 }
 
 
@@ -102,6 +125,31 @@ def length_classes(notices: dict[str, str]) -> list[LengthClass]:
     return found
 
 
+def similar_notices(classes: list[LengthClass]) -> dict[str, set[str]]:
+    """For each notice those that would be found where it stands, or it where they stand, though both differ."""
+    sets = {name: shingles for sought in classes for name, shingles in zip(sought.names, sought.shingles)}
+
+    def alike(a: np.ndarray, b: np.ndarray) -> bool:
+        shared = len(np.intersect1d(a, b))
+        # A notice that stands whole inside another one is no version of it.
+        return MIN_CONTAINMENT * min(len(a), len(b)) <= shared < min(len(a), len(b))
+
+    return {name: {other for other in sets if other != name and alike(own, sets[other])} for name, own in sets.items()}
+
+
+def best_matches(found: list[tuple[float, int, int, str]], similar: dict[str, set[str]]) -> dict[str, tuple[float, int, int]]:
+    """The best place of each notice, among those (share, start, end, notice) where no similar notice matches better."""
+    taken: list[tuple[float, int, int, str]] = []
+    best: dict[str, tuple[float, int, int]] = {}
+    for share, start, end, name in sorted(set(found), key=lambda m: (-m[0], *m[1:])):
+        if any(other in similar[name] and better > share and start < b and a < end for better, a, b, other in taken):
+            continue
+        if similar[name]:
+            taken.append((share, start, end, name))
+        best.setdefault(name, (share, start, end))
+    return best
+
+
 class LicenseScanner:
     """Finds the broadcast notices in a string column."""
 
@@ -110,7 +158,7 @@ class LicenseScanner:
 
     def _scan(self, texts: Texts) -> tuple[pa.Array]:
         starts, ends, places, row, grams = _shingles(texts)
-        best: list[dict[str, tuple]] = [{} for _ in range(len(texts))]
+        matches: list[list[tuple]] = [[] for _ in range(len(texts))]
         bounds = np.searchsorted(row, np.arange(len(texts) + 1))
         for sought in self.classes.value:
             # Windows begin at multiples of the step from the start of their text.
@@ -129,15 +177,16 @@ class LicenseScanner:
                 inside = np.flatnonzero(np.isin(grams[begins[window] : stops[window]], shingles)) + begins[window]
                 share = len(np.unique(grams[inside])) / len(shingles)
                 text, name = int(row[begins[window]]), sought.names[notice]
-                if share >= MIN_CONTAINMENT and share > best[text].get(name, (0.0,))[0]:
-                    best[text][name] = (share, starts[places[inside[0]]], ends[places[inside[-1]] + SHINGLE_WORDS - 1])
+                if share >= MIN_CONTAINMENT:
+                    matches[text].append((share, int(starts[places[inside[0]]]), int(ends[places[inside[-1]] + SHINGLE_WORDS - 1]), name))
+        similar = similar_notices(self.classes.value) if any(matches) else {}
         heads = (texts.data & 0xC0) != 0x80
         found = [
             [
                 {"license": name, "containment": share, "start": int(heads[at:a].sum()), "end": int(heads[at:b].sum())}
-                for name, (share, a, b) in sorted(matches.items())
+                for name, (share, a, b) in sorted(best_matches(own, similar).items())
             ]
-            for at, matches in zip(texts.bounds, best)
+            for at, own in zip(texts.bounds, matches)
         ]
         kind = pa.struct([("license", pa.string()), ("containment", pa.float64()), ("start", pa.int32()), ("end", pa.int32())])
         return (pa.array(found, type=pa.list_(kind)),)

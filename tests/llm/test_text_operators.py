@@ -162,6 +162,16 @@ def test_licenses_are_found_anywhere_and_slightly_changed(spark):
             assert row["text"][match["start"] : match["end"]].lower().startswith(NOTICES[match["license"]].lower()[:12])
 
 
+def test_the_right_version_of_a_license_wins(spark):
+    filler = _prose(4, 300)
+    both = f"{NOTICES['GPL-2.0']} {filler} {NOTICES['GPL-3.0'].replace('This', 'The')}"
+    texts = [(name, f"{filler} {notice} {filler}") for name, notice in NOTICES.items()] + [("GPL-2.0,GPL-3.0", both)]
+    inside = {"Apache-2.0 header": {"Apache-2.0"}}
+    for row in find_licenses(spark.createDataFrame(texts, "name string, text string")).collect():
+        names = set(row["name"].split(","))
+        assert names <= {m["license"] for m in row["licenses"]} <= names | inside.get(row["name"], set()), row["name"]
+
+
 def test_main_text_without_template_and_side_parts(spark):
     def page(i: int) -> str:
         return (
@@ -217,6 +227,17 @@ def test_preferences_share_the_longest_prefix(spark):
     assert [r["part"] for r in got if r["pair_id"] == 3] == ["chosen"]
 
 
+def test_a_long_conversation_splits_at_its_first_difference(spark):
+    # Chat turns made up for this test.
+    turns = spark.range(3000).select(
+        F.lit(1).alias("pair_id"), F.explode(F.array(F.lit("chosen"), F.lit("rejected"))).alias("side"), F.col("id").alias("turn"),
+        F.when(F.col("id") % 2 == 0, "user").otherwise("assistant").alias("role"), F.concat(F.lit("turn "), "id").alias("text"),
+    )
+    changed = F.when((F.col("side") == "rejected") & F.col("turn").isin(1701, 2900), "no").otherwise(F.col("text"))
+    got = format_preferences(turns.withColumn("text", changed)).groupBy("part").agg(F.count("*"), F.min("turn"), F.max("turn"), F.count_if("train"))
+    assert {tuple(r) for r in got.collect()} == {("prompt", 1701, 0, 1700, 0), ("chosen", 1299, 1701, 2999, 650), ("rejected", 1299, 1701, 2999, 650)}
+
+
 def test_mixture_meets_its_targets(spark):
     rows = spark.range(4000).select(
         F.col("id").alias("doc_id"), F.repeat(F.lit("word "), F.lit(60)).alias("text"),
