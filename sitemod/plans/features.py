@@ -142,16 +142,20 @@ def labelled_training_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labelled_sites(reads, tables.label_info(spark, tables_dir))
 
 
+def weighted_training_rows(sites: DataFrame, columns: list[str], fit_on: DataFrame | None = None) -> DataFrame:
+    """Labelled training sites with ``columns`` scaled over ``fit_on`` (default: themselves), and each site's weight."""
+    scaled = scaling.standardize(sites, columns, cast_double=[READ_COUNT], fit_on=fit_on)
+    w = lab.positive_weight(sites if fit_on is None else fit_on)
+    return scaled.withColumn("weight", F.when(F.col("label") == 1, F.lit(w)).otherwise(F.lit(1.0)))
+
+
 def scaled_training_rows(sites: DataFrame, fit_on: DataFrame | None = None, scale_count: bool = True) -> DataFrame:
     """Scale labelled training sites over ``fit_on`` (default: themselves) and add weights.
 
     Keeps gene_id, label and weight next to the shortlist. Without ``scale_count``
     the read count stays raw, as the per-sample features carry it.
     """
-    columns = MODEL_SCALED if scale_count else SHORTLIST_STATS
-    scaled = scaling.standardize(sites, columns, cast_double=[READ_COUNT], fit_on=fit_on)
-    w = lab.positive_weight(sites if fit_on is None else fit_on)
-    weighted = scaled.withColumn("weight", F.when(F.col("label") == 1, F.lit(w)).otherwise(F.lit(1.0)))
+    weighted = weighted_training_rows(sites, MODEL_SCALED if scale_count else SHORTLIST_STATS, fit_on)
     return feat.shortlist(weighted, extra=["gene_id", "label", "weight"])
 
 

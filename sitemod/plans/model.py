@@ -124,6 +124,17 @@ def fold_rows(sites: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def usable_folds(sites: DataFrame) -> list[int]:
+    """Folds with both classes among their training and their test sites; fails if there is none."""
+    classes = {r["fold"]: (r["pos"], r["neg"]) for r in sites.groupBy("fold").agg(
+        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")).collect()}
+    whole = [sum(c) for c in zip(*classes.values())]
+    usable = [f for f, own in sorted(classes.items()) if min(own) > 0 and all(t > o for t, o in zip(whole, own))]
+    if not usable:
+        raise ValueError("no fold of genes has both classes among its training and its test sites")
+    return usable
+
+
 def heldout_area(train_rows: DataFrame, test_rows: DataFrame, **settings) -> float:
     model = mdl.train_classifier(train_rows, **settings)
     return float(mdl.area_under_roc(mdl.score(model, test_rows, keep=["label"])))
@@ -147,12 +158,7 @@ def tune_classifier(spark: SparkSession, tables_dir: str, k: int = 3, tree_count
     out_path = out_path or work_dir(spark, "tuned-model")
     sites = fplans.keep(gene_folds(fplans.labelled_training_sites(spark, tables_dir), k))
     all_rows = fplans.keep(fplans.scaled_training_rows(sites))
-    classes = {r["fold"]: (r["pos"], r["neg"]) for r in sites.groupBy("fold").agg(
-        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")).collect()}
-    whole = [sum(c) for c in zip(*classes.values())]
-    usable = [f for f, own in sorted(classes.items()) if min(own) > 0 and all(t > o for t, o in zip(whole, own))]
-    if not usable:
-        raise ValueError("no fold of genes has both classes among its training and its test sites")
+    usable = usable_folds(sites)
     folds = {fold: fold_rows(sites, fold) for fold in usable}
     settings = [dict(maxIter=n, maxDepth=d, stepSize=r) for n, d, r in product(tree_counts, depths, learning_rates)]
     tasks = [(setting, fold) for setting in settings for fold in usable]

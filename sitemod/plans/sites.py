@@ -7,10 +7,9 @@ prunes the statistics (and scan columns) a job does not use.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from sitemod.operators import features as feat
+from sitemod.operators.ordering import number_rows
 from sitemod.operators.statistics import (
     approx_site_medians,
     exact_site_medians,
@@ -141,30 +140,9 @@ def sequence_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sites with read counts in output order, with their 1-based rank in that order.
-
-    The sort is range-partitioned, then checkpointed so its partitions are
-    fixed.  A site's rank is its place inside its partition plus the sizes of
-    all earlier partitions; the size table has one row per partition, so no
-    task ever holds more than one range of sites.
-    """
+    """Sites with read counts in output order, with their 1-based rank in that order."""
     counts = site_read_count(tables.site_reads(spark, tables_dir))
-    ordered = counts.orderBy(*SITE_KEYS).checkpoint(eager=True)
-    part = F.spark_partition_id()
-    local = ordered.withColumn("_part", part).withColumn(
-        "_local", F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)
-    )
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    ranked = local.join(F.broadcast(offsets), "_part").withColumn(
-        "site_rank", (F.col("_offset") + F.col("_local") + 1).cast("bigint")
-    )
-    return ranked.select(*SITE_KEYS, READ_COUNT, "site_rank").sortWithinPartitions("site_rank")
+    return number_rows(counts, SITE_KEYS, "site_rank").sortWithinPartitions("site_rank")
 
 
 def approx_site_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
