@@ -59,13 +59,30 @@ def compare_distributions(values: DataFrame, by: Sequence[str], bands_per_unit:
 
 
 def group_medians(values: DataFrame, by: Sequence[str], bands_per_unit: float | Column) -> DataFrame:
-    """Exact ``median`` of ``value`` in every group that has any; an even count averages the middle two."""
-    ranked = running_counts(values.withColumn("n", F.lit(1)), by, ["n"], bands_per_unit)
+    """Exact ``median`` of ``value`` in every group that has any; an even count averages the middle two.
+
+    Meant for few and deep groups: bands are counted first, and only the values of the one or two
+    bands that hold a group's middle ranks (broadcast, as they are few) are then shuffled.
+    """
+    by = list(by)
+    known = values.where(F.col("value").isNotNull() & ~F.isnan("value"))
+    known = known.withColumn("__band", F.floor(F.col("value") * bands_per_unit))
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy("__band").rowsBetween(Window.unboundedPreceding, -1)
+    bands = known.groupBy(*by, "__band").agg(F.count(F.lit(1)).alias("n")).select(
+        *by, "__band", "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("__before"), F.sum("n").over(group).alias("__total")
+    )
     # The middle ranks, counted from 1, are the same one for an odd count.
-    low, high = F.expr("(n_total + 1) div 2"), F.expr("n_total div 2 + 1")
+    low, high = F.expr("(__total + 1) div 2"), F.expr("__total div 2 + 1")
+    middle = bands.where((F.col("__before") < high) & (F.col("__before") + F.col("n") >= low)).drop("n")
+    at_value = known.join(F.broadcast(middle), [*by, "__band"]).groupBy(*by, "__band", "__before", "__total", "value").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    inside = Window.partitionBy(*by, "__band").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = at_value.withColumn("__upto", F.col("__before") + F.sum("n").over(inside))
 
     def at(rank: Column) -> Column:
-        return F.max(F.when((rank <= F.col("n_upto")) & (rank > F.col("n_upto") - F.col("n")), F.col("value")))
+        return F.max(F.when((rank <= F.col("__upto")) & (rank > F.col("__upto") - F.col("n")), F.col("value")))
 
     return ranked.groupBy(*by).agg(((at(low) + at(high)) / 2).alias("median"))
 

@@ -69,17 +69,29 @@ def site_statistics(
 #: Bands of values to one unit, for medians of deep sites: dwell times are small fractions of a second.
 DWELL_BANDS, SIGNAL_BANDS = 10_000, 10
 
+#: Sites with more reads than this are deep: their medians are found by bands of values.
+DEEP_SITE_READS = 100_000
+
 
 def exact_site_medians(reads: DataFrame, measures: Iterable[str] = MEASURES,
-                       keys: list[str] = SITE_KEYS) -> DataFrame:
+                       keys: list[str] = SITE_KEYS, deep_reads: int = DEEP_SITE_READS) -> DataFrame:
     """Exact median of each measure at every site, however deep the site.
 
-    Equal values are counted map-side and the distinct ones ranked band by
-    band, so neither a site's reads nor its distinct values meet in one task.
-    An even count averages the two middle values; a measure with no value
-    gives null.
+    Sites of up to ``deep_reads`` reads take their medians from one grouped
+    aggregate, whose buffers that number bounds.  The values of deeper sites,
+    of which a table can hold only few, are ranked band by band, so neither
+    their reads nor their distinct values meet in one task.  An even count
+    averages the two middle values; a measure with no value gives null.
     """
     measures = list(measures)
+    deep = F.broadcast(site_read_count(reads, keys).where(F.col(READ_COUNT) > deep_reads).select(*keys))
+    shallow = reads.join(deep, keys, "left_anti").groupBy(*keys).agg(
+        *[stat_expression(m, "median").alias(f"{m}_median") for m in measures]
+    )
+    return shallow.unionByName(_deep_site_medians(reads.join(deep, keys, "left_semi"), measures, keys))
+
+
+def _deep_site_medians(reads: DataFrame, measures: list[str], keys: list[str]) -> DataFrame:
     # Measures are numbered so the value-level shuffle hashes a small integer, not a name.
     entries = F.array(*[
         F.struct(F.lit(i).alias("measure"), missing_as_null(m).alias("value")) for i, m in enumerate(measures)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sitemod.operators.distributions import compare_distributions, group_medians, ranking_quality
 from sitemod.operators.statistics import exact_site_medians, site_statistics
 from sitemod.plans import comparisons
-from sitemod.schema import MODEL_INPUTS
+from sitemod.schema import MODEL_INPUTS, SITE_KEYS
 from sitemod.sources import tables
 
 SITE = "transcript_id string, transcript_position bigint, kmer string"
@@ -60,6 +60,15 @@ def test_deep_medians_equal_the_aggregate(spark, sf001):
     assert {tuple(r) for r in twice.collect()} == wanted
 
 
+def test_medians_of_shallow_and_deep_sites_together(spark, sf001):
+    reads = tables.site_reads(spark, sf001)
+    wanted = {tuple(r) for r in site_statistics(reads, stats=["median"], with_count=False).collect()}
+    depths = [r["count"] for r in reads.groupBy(*SITE_KEYS).count().collect()]
+    assert min(depths) <= 20 < max(depths)
+    for deep_reads in (0, 20):
+        assert {tuple(r) for r in exact_site_medians(reads, deep_reads=deep_reads).collect()} == wanted
+
+
 def test_replicates_agree_and_lines_shift(spark):
     # Line A has three replicates, the third without common sites; replicate 1 has two runs.
     sheet = spark.createDataFrame([("a1", "A", 1), ("a1x", "A", 1), ("a2", "A", 2), ("a3", "A", 3), ("b1", "B", 1), ("no", "C", None)],
