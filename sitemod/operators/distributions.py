@@ -8,6 +8,7 @@ give every value's rank. No task holds more than one band of a group, or its lis
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,6 +59,34 @@ def compare_distributions(values: DataFrame, by: Sequence[str], bands_per_unit:
     )
 
 
+def compare_each_pair(values: DataFrame, by: Sequence[str], counts: Sequence[str], bands_per_unit: float | Column) -> DataFrame:
+    """:func:`compare_distributions` for every pair of several sets of values, each with its own count column.
+
+    All sets are ranked together, so the rows ranked do not grow with the number of pairs. ``a``
+    and ``b`` are the places of a pair's sets in ``counts``, of which there are at least two.
+    """
+    ranked = running_counts(values, by, counts, bands_per_unit)
+    share = [F.try_divide(F.col(f"{n}_upto"), F.col(f"{n}_total")) for n in counts]
+    pairs = list(combinations(range(len(counts)), 2))
+    found = ranked.groupBy(*by).agg(
+        *[F.sum(n).alias(n) for n in counts],
+        *[F.sum(F.when(F.col(n) > 0, F.col("value") * F.col(n))).alias(f"__{n}_sum") for n in counts],
+        *[F.max(F.abs(share[a] - share[b])).alias(f"__apart_{a}_{b}") for a, b in pairs],
+    )
+
+    def mean(n: str) -> Column:
+        return F.try_divide(F.col(f"__{n}_sum"), F.col(n))
+
+    rows = F.array(*[
+        F.struct(
+            F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(counts[a]).alias("n_a"), F.col(counts[b]).alias("n_b"),
+            mean(counts[a]).alias("mean_a"), mean(counts[b]).alias("mean_b"), F.col(f"__apart_{a}_{b}").alias("distance"),
+        )
+        for a, b in pairs
+    ])
+    return found.select(*by, F.inline(rows)).where("n_a > 0 and n_b > 0")
+
+
 def group_medians(values: DataFrame, by: Sequence[str], bands_per_unit: float | Column) -> DataFrame:
     """Exact ``median`` of ``value`` in every group that has any; an even count averages the middle two.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sitemod.functions.measures import missing_as_null, population_deviation
 from sitemod.operators import model as mdl
-from sitemod.operators.distributions import compare_distributions, ranking_quality
+from sitemod.operators.distributions import compare_distributions, compare_each_pair, ranking_quality
 from sitemod.operators.labels import project_label_columns, usable_labels
 from sitemod.operators.levels import signal_levels
 from sitemod.operators.projection import sample_plane
@@ -103,21 +103,20 @@ def site_score_shift(spark: SparkSession, tables_dir: str, model_path: str | Non
 def signal_shift(reads: DataFrame, lines: list[str], measure: str = "mean_c") -> DataFrame:
     """Per site and pair of ``lines``: how far the distributions of a raw measure differ.
 
-    ``reads`` carry their ``cell_line``. Equal values of a line are counted before they are set
-    against each other line, so the work grows with distinct values, not with depth.
+    ``reads`` carry their ``cell_line``. Equal values are counted first, for all lines in one row,
+    so the work grows with a site's distinct values, not with its depth or the pairs of lines.
     """
-    counted = (
+    # With a single line there is no pair; a nameless one without reads stands in for the other.
+    lines = [*sorted(lines), *[None] * (2 - len(lines))]
+    counts = [f"n_{i}" for i in range(len(lines))]
+    values = (
         reads.select("cell_line", *SITE, missing_as_null(measure).alias("value")).where("value IS NOT NULL")
-        .groupBy("cell_line", *SITE, "value").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(*SITE, "value").agg(*[F.count_if(F.col("cell_line") == F.lit(line)).alias(n) for line, n in zip(lines, counts)])
     )
-    own = F.col("cell_line")
-    sides = counted.withColumn("other", F.explode(F.array(*[F.lit(line) for line in lines]))).where(own != F.col("other"))
-    values = sides.select(
-        F.least(own, "other").alias("line_a"), F.greatest(own, "other").alias("line_b"), *SITE, "value",
-        F.when(own < F.col("other"), F.col("n")).otherwise(0).alias("n_a"),
-        F.when(own > F.col("other"), F.col("n")).otherwise(0).alias("n_b"),
+    names = F.array(*[F.lit(line).cast("string") for line in lines])
+    return compare_each_pair(values, SITE, counts, bands_per_unit=10).select(
+        names[F.col("a")].alias("line_a"), names[F.col("b")].alias("line_b"), *SITE, "n_a", "n_b", "mean_a", "mean_b", "distance"
     )
-    return compare_distributions(values, ["line_a", "line_b", *SITE], bands_per_unit=10)
 
 
 def _study_reads_of_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -98,6 +98,24 @@ def test_signal_shift_compares_whole_distributions(spark):
         ("A", "B", 3, 2, 1.0), ("A", "C", 3, 3, 0.0), ("B", "C", 2, 3, 1.0)}
 
 
+def test_signal_shift_of_many_lines_equals_each_pair_alone(spark, capsys):
+    rng = random.Random(7)
+    values = {line: [round(rng.gauss(100 + i, 2), 1) for _ in range(20 + 9 * i)] for i, line in enumerate("ABCDE")}
+    reads = spark.createDataFrame([(line, "T", 1, "K", v) for line, vs in values.items() for v in vs],
+                                  f"cell_line string, {SITE}, mean_c double")
+    shifts = comparisons.signal_shift(reads, list(values))
+    # All lines are ranked in one row per value: no row is repeated per pair before they are ranked.
+    shifts.explain()
+    assert "explode" not in capsys.readouterr().out
+    got = {(r["line_a"], r["line_b"]): r for r in shifts.collect()}
+    assert len(got) == 10
+    for (a, b), r in got.items():
+        assert r["distance"] == pytest.approx(_distance(values[a], values[b]), abs=1e-12)
+        assert (r["n_a"], r["n_b"]) == (len(values[a]), len(values[b]))
+        assert (r["mean_a"], r["mean_b"]) == pytest.approx((statistics.fmean(values[a]), statistics.fmean(values[b])))
+    assert comparisons.signal_shift(reads, ["A"]).count() == 0
+
+
 def test_genes_count_transcripts_once(spark):
     sites = spark.createDataFrame([("A", "T1", 1, "K", 0.5), ("A", "T1", 1, "L", 0.25), ("A", "T2", 1, "K", 1.0), ("A", "T3", 1, "K", 1.0)],
                                   f"cell_line string, {SITE}, mean_score double")
