@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sitemod.operators.statistics import site_statistics
 from sitemod.plans import files
 from sitemod.sources import signals
+from sitemod.sources.staged import sample_from_staged_name
 
 
 def _lines(seed: int, n: int = 160, shift: float = 0.0) -> list[str]:
@@ -85,3 +86,14 @@ def test_last_read_follows_files_then_lines(spark, scratch):
         _write(f"{scratch}/data/S/part-{i:02}.json", [f'{{"T": {{"1": {{"K": [[{i}.{k}]]}}}}}}' for k in range(3)])
     lines = signals.read_signal_files(spark, f"{scratch}/data/*/*.json", signals.sample_from_folder(F.col("file_path")))
     assert site_statistics(signals.parse_signal_lines(lines).reads, stats=["last"]).first()["dwell_m1_last"] == 10.2
+
+
+def test_sample_is_cut_from_the_first_staged_name_of_a_path(spark):
+    names = {
+        "file:/a_b/files/Lin_A_r1_intermediate.parquet": "Lin_A_r1",
+        "file:/a_b/files/Lin_A_r1_final.parquet/part-0_1-c000.snappy.parquet": "Lin_A_r1",
+        "file:/all.parquet/Lin_A_x.parquet": "Lin_A",
+        "file:/files/plain.parquet": "",
+    }
+    paths = spark.createDataFrame([(p,) for p in names], "path string")
+    assert {r[0]: r[1] for r in paths.select("path", sample_from_staged_name(F.col("path"))).collect()} == names
