@@ -25,7 +25,8 @@ def running_counts(values: DataFrame, by: Sequence[str], counts: Sequence[str],
     by = list(by)
     known = values.where(F.col("value").isNotNull() & ~F.isnan("value"))
     at_value = known.groupBy(*by, "value").agg(*[F.sum(n).alias(n) for n in counts])
-    at_value = at_value.withColumn("__band", F.floor(F.col("value") * bands_per_unit))
+    # Values without a band are dropped here, not only by the join below: both its sides then read one shuffle.
+    at_value = at_value.withColumn("__band", F.floor(F.col("value") * bands_per_unit)).where("__band IS NOT NULL")
     group = Window.partitionBy(*by)
     earlier = group.orderBy("__band").rowsBetween(Window.unboundedPreceding, -1)
     bands = at_value.groupBy(*by, "__band").agg(*[F.sum(n).alias(n) for n in counts]).select(

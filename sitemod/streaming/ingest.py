@@ -36,8 +36,18 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def stage_landed_batch(batch: DataFrame, batch_id: int, staged_path: str, rejects_path: str) -> None:
-    classified = signals.classify_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
+#: Lines that one task parses and keeps; their reads take several times the room of the landed files.
+TASK_LINES = 5_000
+
+
+def stage_landed_batch(batch: DataFrame, batch_id: int, staged_path: str, rejects_path: str,
+                       task_lines: int = TASK_LINES) -> None:
+    """Stage a batch's reads and rejects; a larger batch has more tasks, not larger ones."""
+    tasks = max(batch.sparkSession.sparkContext.defaultParallelism, -(-batch.count() // task_lines))
+    classified = signals.classify_lines(batch.repartition(tasks, "file_path", "line_no"))
+    # The text of an accepted line has served its purpose.
+    classified = classified.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         reads = signals.cast_position(signals.name_measures(signals.flatten_reads(classified)))
         write_batch(reads, staged_path, batch_id)

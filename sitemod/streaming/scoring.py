@@ -82,12 +82,10 @@ def start_sample_scoring(
     arrivals = reads.unionByName(announced, allowMissingColumns=True)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.where("n_reads IS NULL").drop("n_reads").persist()
-        try:
-            write_batch(kept, f"{staged_path}/reads", batch_id)
-            write_batch(kept.groupBy("sample").agg(F.count(F.lit(1)).alias("n")), f"{staged_path}/_counts", batch_id)
-        finally:
-            kept.unpersist()
+        # Counting reads only the sample column of the batch's files again, so no batch has to fit in memory.
+        kept = batch.where("n_reads IS NULL").drop("n_reads")
+        write_batch(kept, f"{staged_path}/reads", batch_id)
+        write_batch(kept.groupBy("sample").agg(F.count(F.lit(1)).alias("n")), f"{staged_path}/_counts", batch_id)
         score_complete(spark, model, staged_path, manifest_path, scores_path)
 
     writer = arrivals.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_path)
