@@ -96,6 +96,23 @@ def test_small_scans_are_spread_and_wide_scans_are_not(spark, sf001):
     assert tables.spread(wide, ["id"]) is wide
 
 
+def test_a_sample_stored_in_one_row_group_is_parsed_by_many_tasks(spark, scratch):
+    slots = spark.sparkContext.defaultParallelism
+    names = [f"s{i}" for i in range(2 * slots)]
+    sheet = spark.createDataFrame([(s, "json" if s == "s0" else "gzip") for s in names], "sample string, format string")
+    sheet.write.parquet(tables.table_path(scratch, "sample_sheet"))
+    # A partition, file and row group for each sample.
+    lines = spark.range(0, 800 * len(names), 1, len(names)).select(
+        F.concat(F.lit("s"), F.expr("id div 800")).alias("sample"), F.lit("f").alias("file_path"),
+        (F.col("id") % 800).alias("line_no"), F.lit("{}").alias("line"),
+    )
+    lines.write.parquet(tables.table_path(scratch, "signal_lines"))
+    assert spark.read.parquet(tables.table_path(scratch, "signal_lines")).rdd.getNumPartitions() >= slots
+    chosen = tables.lines_of_samples(spark, scratch, format="json")
+    shares = [len(part) for part in chosen.select("line_no").rdd.glom().collect()]
+    assert sum(shares) == 800 and max(shares) <= 400
+
+
 def test_scan_prunes_columns(spark, sf001):
     reads = tables.site_reads(spark, sf001)
     plan = _plan(site_statistics(reads, stats=["min"], measures=["dwell_c"]))
