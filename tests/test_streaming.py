@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from sitemod.operators import features as feat
 from sitemod.operators import model as mdl
 from sitemod.plans.features import sample_model_features, training_features
-from sitemod.schema import SITE_KEYS
+from sitemod.operators.statistics import site_statistics
+from sitemod.schema import MEASURES, READS_SCHEMA, SITE_KEYS
 from sitemod.sources import signals, tables
 from sitemod.streaming import features as stream_features
 from sitemod.streaming import ingest as stream_ingest
@@ -46,6 +47,43 @@ def test_site_feature_stream_equals_batch(spark, sf001, scratch):
     assert same_rows(got.collect(), expected.collect())
 
 
+def made_up_reads(spark, sites, first_idx=0):
+    """Invented reads: the given number at each site, some of their measures missing."""
+    def measure(site, i, m):
+        return (None, float("nan"), 0.1 * site + m, 1.0 * ((i * 7 + m) % 5), 0.3 * i)[(i + m) % 5]
+
+    rows = [
+        ("S", f"T{site}", site, "GGACTAA", first_idx + i, *[measure(site, i, m) for m in range(len(MEASURES))])
+        for site, n in sites.items() for i in range(n)
+    ]
+    return spark.createDataFrame(rows, READS_SCHEMA)
+
+
+def test_live_features_write_only_what_a_batch_brought(spark, scratch):
+    first, second = made_up_reads(spark, {1: 4, 2: 1, 3: 9}, first_idx=50), made_up_reads(spark, {2: 6, 4: 2})
+    paths = [f"{scratch}/{name}" for name in ("in", "out", "ck")]
+    for i, reads in enumerate((first, second)):
+        reads.coalesce(1).write.parquet(f"{paths[0]}/{i}")
+        stream_features.start_site_features(spark, *paths).awaitTermination()
+    # Reads of earlier batches are neither stored again nor do their sites get a new version.
+    stored = spark.read.schema(stream_features.STORED_SCHEMA).parquet(f"{paths[2]}/site_reads")
+    kept = stored.groupBy("batch_id", "transcript_position").agg(F.sum("n")).collect()
+    assert sorted(map(tuple, kept)) == [(0, 1, 4), (0, 2, 1), (0, 3, 9), (1, 2, 6), (1, 4, 2)]
+    versions = spark.read.parquet(paths[1]).select("batch_id", "transcript_position").collect()
+    assert sorted(map(tuple, versions)) == [(0, 1), (0, 2), (0, 3), (1, 2), (1, 4)]
+    expected = feat.site_features_map(feat.site_feature_columns(first.unionByName(second)))
+    assert same_rows(stream_features.current_site_features(spark, paths[1]).collect(), expected.collect())
+
+
+def test_stored_reads_of_deep_sites_give_the_same_statistics(spark):
+    reads = made_up_reads(spark, {1: 12, 2: 3, 3: 1, 4: 30})
+    stored = stream_features.group_by_site(reads.where("read_idx % 3 = 0")).unionByName(
+        stream_features.group_by_site(reads.where("read_idx % 3 > 0")))
+    expected = site_statistics(reads).collect()
+    assert same_rows(stream_features.stored_site_statistics(stored).collect(), expected)
+    assert same_rows(stream_features.stored_site_statistics(stored, deep_reads=5).collect(), expected)
+
+
 def test_late_announcements_and_late_reads_are_scored(spark, sf001, scratch):
     reads = tables.site_reads(spark, sf001, normalize=False)
     names = sorted(r["sample"] for r in reads.select("sample").distinct().collect())[:2]
